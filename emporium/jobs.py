@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans.warehouse.models import Warehouse
+from emporium.plans.profiling import profile
+from emporium.plans.quality import checks, suite
+from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
 from emporium.sources.raw import RawTables
 
 
@@ -81,3 +83,133 @@ def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).fct_reviews
+
+
+# Quality checks ----------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> RawTables:
+    return RawTables(spark, data_dir)
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(_raw(spark, data_dir).all())
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_primary_keys(_raw(spark, data_dir).all())
+
+
+def check_item_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_composite_key(_raw(spark, data_dir).items, ["order_id", "order_item_id"])
+
+
+def check_relationship_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return checks.check_relationship_rows({name: wh.model(name) for name in STAGING_MODELS})
+
+
+def check_delivered_has_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_delivered_has_date(_raw(spark, data_dir).orders)
+
+
+def check_negative_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_negative_payments(_raw(spark, data_dir).payments)
+
+
+def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    tables = dict(wh.raw.all())
+    tables.update({name: wh.model(name) for name in STAGING_MODELS + DIMENSION_MODELS + FACT_MODELS})
+    return suite.run_quality_suite(tables)
+
+
+# Raw-data profile --------------------------------------------------------------------------
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_nulls(_raw(spark, data_dir).all())
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_duplicates(_raw(spark, data_dir).all())
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_tables(_raw(spark, data_dir).all())
+
+
+def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.temporal_coverage(_raw(spark, data_dir).orders)
+
+
+def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.orders_by_month(_raw(spark, data_dir).orders)
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.status_distribution(_raw(spark, data_dir).orders)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.delivery_latency(_raw(spark, data_dir).orders)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.payment_type_mix(_raw(spark, data_dir).payments)
+
+
+def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.installment_distribution(_raw(spark, data_dir).payments)
+
+
+def payment_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.payment_multiplicity(_raw(spark, data_dir).payments)
+
+
+def payment_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.payment_value_stats(_raw(spark, data_dir).payments)
+
+
+def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.review_score_distribution(_raw(spark, data_dir).reviews)
+
+
+def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.review_summary(_raw(spark, data_dir).reviews)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.review_response_time(_raw(spark, data_dir).reviews)
+
+
+def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.category_coverage(_raw(spark, data_dir).products)
+
+
+def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return profile.untranslated_categories(raw.products, raw.translation)
+
+
+def product_measure_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.product_measure_nulls(_raw(spark, data_dir).products)
+
+
+def geolocation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.geolocation_profile(_raw(spark, data_dir).geolocation)
+
+
+def payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.payment_histogram(spark, _raw(spark, data_dir).payments)
+
+
+def delivery_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.delivery_histogram(spark, _raw(spark, data_dir).orders)
+
+
+def null_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_matrix(spark, _raw(spark, data_dir).all())
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return profile.top_categories(raw.products, raw.translation)
