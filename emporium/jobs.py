@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emporium.plans.marts import categories, delivery, growth, retention, sellers
 from emporium.plans.profiling import profile
 from emporium.plans.quality import checks, suite
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
@@ -213,3 +214,83 @@ def null_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return profile.top_categories(raw.products, raw.translation)
+
+
+# Business marts ----------------------------------------------------------------------------
+
+def mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.mart_growth(spark, warehouse(spark, data_dir).fct_orders)
+
+
+def mart_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.mart_order_funnel(warehouse(spark, data_dir).fct_orders)
+
+
+def rolling_sales_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.rolling_sales_7d(spark, warehouse(spark, data_dir).fct_orders)
+
+
+def mart_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.mart_rfm(warehouse(spark, data_dir).fct_orders)
+
+
+def mart_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.mart_cohorts(warehouse(spark, data_dir).fct_orders)
+
+
+def mart_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.mart_ltv(warehouse(spark, data_dir).fct_orders)
+
+
+def mart_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.mart_repeat_rate(warehouse(spark, data_dir).fct_orders)
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_purchase_gaps(warehouse(spark, data_dir).fct_orders)
+
+
+def mart_delivery_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return delivery.mart_delivery_satisfaction(spark, wh.fct_orders, wh.fct_reviews)
+
+
+def mart_freight_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return delivery.mart_freight_by_region(wh.fct_orders, wh.stg_customers)
+
+
+def _seller_perf(wh: Warehouse) -> DataFrame:
+    return sellers.mart_seller_perf(wh.fct_orders, wh.fct_order_items, wh.fct_reviews)
+
+
+def mart_seller_perf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _seller_perf(warehouse(spark, data_dir))
+
+
+def mart_seller_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.mart_seller_pareto(_seller_perf(warehouse(spark, data_dir)))
+
+
+def mart_seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.mart_seller_risk(_seller_perf(warehouse(spark, data_dir)))
+
+
+def dim_sellers_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return sellers.dim_sellers_enriched(wh.dim_sellers, _seller_perf(wh))
+
+
+def seller_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return sellers.seller_monthly_rank(wh.fct_orders, wh.fct_order_items)
+
+
+def mart_category_perf(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return categories.mart_category_perf(wh.fct_orders, wh.fct_order_items, wh.dim_products, wh.fct_reviews)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return categories.top_products_per_category(wh.fct_orders, wh.fct_order_items, wh.dim_products)
