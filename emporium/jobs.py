@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emporium.plans.analytics import geography, orders
+from emporium.plans.approx import estimates
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
 from emporium.plans.profiling import profile
 from emporium.plans.quality import checks, suite
@@ -294,3 +296,54 @@ def mart_category_perf(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     return categories.top_products_per_category(wh.fct_orders, wh.fct_order_items, wh.dim_products)
+
+
+# Order, customer and geographic analyses ---------------------------------------------------
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return orders.payment_reconciliation(wh.fct_orders, wh.stg_payments)
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return orders.customer_summary(wh.fct_orders, wh.fct_reviews, wh.stg_customers)
+
+
+def purchase_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.purchase_weekday_hour(spark, warehouse(spark, data_dir).stg_orders)
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return orders.product_pairs(wh.fct_orders, wh.fct_order_items)
+
+
+def state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return geography.state_flows(wh.fct_orders, wh.fct_order_items, wh.stg_customers, wh.stg_sellers)
+
+
+def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return geography.shipping_distance(wh.fct_orders, wh.fct_order_items, wh.stg_customers, wh.stg_sellers,
+                                       wh.stg_geolocation)
+
+
+# Approximate answers -----------------------------------------------------------------------
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_monthly_buyers(warehouse(spark, data_dir).fct_orders)
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return estimates.approx_delivery_quantiles(wh.fct_orders, wh.stg_customers)
+
+
+def approx_zip_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_zip_centres(_raw(spark, data_dir).geolocation)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_products(_raw(spark, data_dir).items)

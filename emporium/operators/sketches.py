@@ -1,0 +1,50 @@
+"""Heavy hitters from a count-min sketch built with Spark aggregations.
+
+The sketch is a ``depth x width`` table of counters: each row of the input adds 1 to one counter
+per sketch row, chosen by a seeded 64-bit hash. It is built by an aggregation whose map side
+emits at most ``depth * width`` rows per partition, and its size depends only on the error
+parameters, never on the data, so it is safe to broadcast. A value's estimate (the minimum of its
+counters) is never below its true count, so every value with at least ``N / k`` rows passes the
+candidate filter; the candidates' rows are then counted exactly.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEEDS = (17, 31, 47, 61, 79, 97, 113, 131, 151, 173)
+
+
+def count_min_sketch(values: DataFrame, column: str, width: int, depth: int) -> DataFrame:
+    """Counters ``row, bucket, count`` over the non-null values of ``column``."""
+    cells = F.array(*[F.struct(F.lit(d).alias("row"),
+                               F.pmod(F.xxhash64(F.col(column), F.lit(SEEDS[d])), F.lit(width)).alias("bucket"))
+                      for d in range(depth)])
+    return (values.where(F.col(column).isNotNull()).select(F.explode(cells).alias("c"))
+            .groupBy("c.row", "c.bucket").agg(F.count(F.lit(1)).alias("count")))
+
+
+def heavy_hitters(values: DataFrame, column: str, k: int = 100, epsilon: float = 0.001,
+                  delta: float = 0.001) -> DataFrame:
+    """Up to ``k`` values with the most rows, with exact row counts (``value, approx_items``).
+
+    Every value holding at least N/k of the N non-null rows is included.
+    """
+    width = int(math.ceil(math.e / epsilon))
+    depth = min(len(SEEDS), max(1, int(math.ceil(math.log(1.0 / delta)))))
+    sketch = count_min_sketch(values, column, width, depth)
+    total = sketch.where(F.col("row") == 0).agg(F.sum("count")).scalar()
+    # The whole sketch as one scalar value (a map per sketch row, each of at most ``width``
+    # counters), evaluated once and shipped with the plan.
+    maps = sketch.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("m"))
+    rows = maps.agg(F.map_from_entries(F.collect_list(F.struct("row", "m")))).scalar()
+    present = values.where(F.col(column).isNotNull()).select(column)
+    estimate = F.least(*[F.coalesce(F.element_at(F.element_at(rows, F.lit(d)),
+                                                 F.pmod(F.xxhash64(F.col(column), F.lit(SEEDS[d])), F.lit(width))),
+                                    F.lit(0)) for d in range(depth)])
+    candidates = present.where(estimate * k >= total)
+    counts = candidates.groupBy(column).agg(F.count(F.lit(1)).alias("approx_items"))
+    return counts.orderBy(F.col("approx_items").desc(), F.col(column)).limit(k)
