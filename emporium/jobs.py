@@ -7,15 +7,26 @@ return a small report built from what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans.analytics import geography, orders
 from emporium.plans.approx import estimates
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
-from emporium.plans.profiling import profile
+from emporium.plans.marts import refresh
+from emporium.plans.profiling import profile, report
 from emporium.plans.quality import checks, suite
+from emporium.plans.warehouse import build
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
+from emporium.session import shared_dir
+from emporium.sources import extracts
+from emporium.sources.keyed import KeyedTable
 from emporium.sources.raw import RawTables
+from emporium.sources.schemas import RAW_TABLES
+from emporium.sources.tables import TableStore
+from emporium.streaming import jobs as streams
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -347,3 +358,72 @@ def approx_zip_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_top_products(_raw(spark, data_dir).items)
+
+
+# Stored builds ------------------------------------------------------------------------------
+
+def _area(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """A stable folder under the shared folder for one purpose and one input folder, so that a
+    re-run replaces what an earlier run stored."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/emporium/{purpose}/{digest}"
+
+
+def _warehouse_store(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, _area(spark, data_dir, "warehouse"))
+
+
+def load_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    manifest = {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES}
+    return extracts.load_raw_extracts(spark, manifest, TableStore(spark, _area(spark, data_dir, "raw")))
+
+
+def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, _area(spark, data_dir, "validated"))
+    return extracts.validate_raw_extracts(_raw(spark, data_dir).all(), store)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.build_warehouse(warehouse(spark, data_dir), _warehouse_store(spark, data_dir))
+
+
+def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _warehouse_store(spark, data_dir)
+    wh = warehouse(spark, data_dir)
+    if not all(store.has(name) for name in DIMENSION_MODELS + FACT_MODELS):
+        build.build_warehouse(wh, store)
+    stored = build.StoredWarehouse(wh, store)
+    return refresh.refresh_analytics_marts(stored, TableStore(spark, _area(spark, data_dir, "marts")))
+
+
+def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, _area(spark, data_dir, "profile"))
+    store.replace("profile_report", report.profile_report(spark, _raw(spark, data_dir).all()))
+    return store.read("profile_report")
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    area = _area(spark, data_dir, "stream_daily_sales")
+    return streams.stream_daily_sales(spark, f"{data_dir}::order_headers.parquet", _raw(spark, data_dir).items,
+                                      TableStore(spark, f"{area}/tables"), f"{area}/checkpoint")
+
+
+def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    area = _area(spark, data_dir, "stream_latest_reviews")
+    table = KeyedTable(spark, f"{area}/reviews", ["review_id"], streams.REVIEW_TABLE_SCHEMA)
+    return streams.stream_latest_reviews(spark, f"{data_dir}::order_reviews.parquet", table, f"{area}/checkpoint")
+
+
+def stream_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    area = _area(spark, data_dir, "stream_late_delivery_alerts")
+    return streams.stream_late_delivery_alerts(spark, f"{data_dir}::order_headers.parquet", f"{area}/alerts",
+                                               f"{area}/checkpoint")
+
+
+def upsert_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    area = _area(spark, data_dir, "upsert_fct_orders")
+    fact = streams.IncrementalOrderFact(spark, f"{area}/state", _raw(spark, data_dir).customers)
+    return streams.upsert_fct_orders(spark, f"{data_dir}::order_headers.parquet", f"{data_dir}::order_items.parquet", fact,
+                                     f"{area}/checkpoint")
