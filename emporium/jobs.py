@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans.analytics import geography, orders
 from emporium.plans.approx import estimates
+from emporium.plans.learning import models
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
 from emporium.plans.marts import refresh
 from emporium.plans.profiling import profile, report
@@ -427,3 +428,30 @@ def upsert_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = streams.IncrementalOrderFact(spark, f"{area}/state", _raw(spark, data_dir).customers)
     return streams.upsert_fct_orders(spark, f"{data_dir}::order_headers.parquet", f"{data_dir}::order_items.parquet", fact,
                                      f"{area}/checkpoint")
+
+
+# Learned models -----------------------------------------------------------------------------
+
+def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return models.delivery_days_model(wh.fct_orders, wh.fct_order_items, wh.dim_products, wh.stg_customers,
+                                      wh.dim_sellers, wh.stg_geolocation)
+
+
+def low_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return models.low_score_model(wh.fct_orders, wh.fct_reviews)
+
+
+def repeat_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return models.repeat_buyer_model(wh.fct_orders, wh.fct_order_items, wh.dim_products, wh.fct_reviews, wh.stg_customers)
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(warehouse(spark, data_dir).fct_orders)
+
+
+def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return models.category_gmv_forecast(wh.fct_orders, wh.fct_order_items, wh.dim_products)
