@@ -205,3 +205,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY product_category_name_en
            FROM per_product)
 SELECT product_category_name_en, product_id, items, gmv, rank FROM ranked WHERE rank <= 5
 """
+
+_MART_SQL = {
+    "mart_growth": MART_GROWTH_SQL, "mart_order_funnel": MART_ORDER_FUNNEL_SQL, "mart_rfm": MART_RFM_SQL,
+    "mart_cohorts": MART_COHORTS_SQL, "mart_ltv": MART_LTV_SQL, "mart_repeat_rate": MART_REPEAT_RATE_SQL,
+    "mart_delivery_satisfaction": MART_DELIVERY_SATISFACTION_SQL, "mart_freight_by_region": MART_FREIGHT_BY_REGION_SQL,
+    "mart_seller_perf": MART_SELLER_PERF_SQL, "mart_seller_pareto": MART_SELLER_PARETO_SQL,
+    "mart_seller_risk": MART_SELLER_RISK_SQL, "mart_category_perf": MART_CATEGORY_PERF_SQL,
+    "dim_sellers_enriched": DIM_SELLERS_ENRICHED_SQL,
+}
+
+REFRESH_ANALYTICS_MARTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql}) m) AS rows" for name, sql in _MART_SQL.items())

@@ -149,3 +149,14 @@ WAREHOUSE_SQL = {
     "fct_orders": FCT_ORDERS_SQL, "fct_order_items": FCT_ORDER_ITEMS_SQL, "fct_payments": FCT_PAYMENTS_SQL,
     "fct_reviews": FCT_REVIEWS_SQL,
 }
+
+_LAYERS = (
+    [(n, "staging", "view") for n in ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews", "stg_customers",
+                                      "stg_sellers", "stg_products", "stg_geolocation")]
+    + [(n, "dimension", "table") for n in ("dim_dates", "dim_customers", "dim_sellers", "dim_products")]
+    + [(n, "fact", "table") for n in ("fct_orders", "fct_order_items", "fct_payments", "fct_reviews")]
+)
+
+BUILD_WAREHOUSE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{n}' AS model, '{layer}' AS layer, '{kind}' AS materialized, count(*) AS rows FROM ({WAREHOUSE_SQL.get(n, DIM_DATES_SQL)}) m"
+    for n, layer, kind in _LAYERS)
