@@ -391,7 +391,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _warehouse_store(spark, data_dir)
     wh = warehouse(spark, data_dir)
-    if not all(store.has(name) for name in DIMENSION_MODELS + FACT_MODELS):
+    committed = store.snapshot()
+    if not all(name in committed for name in DIMENSION_MODELS + FACT_MODELS):
         build.build_warehouse(wh, store)
     stored = build.StoredWarehouse(wh, store)
     return refresh.refresh_analytics_marts(stored, TableStore(spark, _area(spark, data_dir, "marts")))

@@ -89,3 +89,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         interpolated = (high - pos) * lo + (pos - low) * hi
         out.append(F.when(low == high, lo).otherwise(interpolated).alias(name))
     return picked.select(*keys, *out)
+
+
+def exact_quantile_of_columns(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], prob: float) -> DataFrame:
+    """Per group of ``keys``, the exact interpolated ``prob`` quantile of several columns at
+    once: ``columns`` maps each output name to its input column. The columns are stacked into
+    one long table, so a single selection serves all of them."""
+    keys = list(keys)
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_which"), F.col(c).cast("double").alias("_v")) for name, c in columns.items()
+    ])).alias("_s")).select(*keys, "_s._which", "_s._v")
+    q = exact_quantiles(stacked, keys + ["_which"], "_v", {"_q": prob})
+    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("_which") == name, F.col("_q"))).alias(name) for name in columns])

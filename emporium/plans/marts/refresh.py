@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
 from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow
+from emporium.plans.warehouse.build import run_concurrently
 from emporium.plans.warehouse.models import Warehouse
 from emporium.sources.tables import TableStore
 
@@ -42,16 +44,15 @@ def build_marts(wh: Warehouse, window: AnalysisWindow = DEFAULT_WINDOW, as_of: d
 
 
 def refresh_analytics_marts(wh: Warehouse, store: TableStore, window: AnalysisWindow = DEFAULT_WINDOW,
-                            as_of: dt.date | None = None) -> DataFrame:
+                            as_of: dt.date | None = None, workers: int = 4) -> DataFrame:
     """Store every mart by full refresh; ``mart_seller_perf`` is stored first and the marts
     derived from it read the stored table. Returns ``mart, rows``."""
     marts = build_marts(wh, window, as_of)
-    report = [("mart_seller_perf", store.replace("mart_seller_perf", marts["mart_seller_perf"]))]
+    rows = {"mart_seller_perf": store.replace("mart_seller_perf", marts["mart_seller_perf"])}
     perf = store.read("mart_seller_perf")
     marts["mart_seller_pareto"] = sellers.mart_seller_pareto(perf)
     marts["mart_seller_risk"] = sellers.mart_seller_risk(perf)
     marts["dim_sellers_enriched"] = sellers.dim_sellers_enriched(wh.dim_sellers, perf)
-    for name in MARTS:
-        if name != "mart_seller_perf":
-            report.append((name, store.replace(name, marts[name])))
-    return wh.spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
+    rows.update(run_concurrently({name: partial(store.replace, name, marts[name])
+                                  for name in MARTS if name != "mart_seller_perf"}, workers))
+    return wh.spark.createDataFrame([(name, rows[name]) for name in MARTS], REFRESH_REPORT_SCHEMA)

@@ -7,6 +7,10 @@ the same content again as a new committed version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,18 +25,27 @@ BUILD_REPORT_SCHEMA = StructType([
 ])
 
 
-def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
+def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> dict[str, int]:
+    """Run independent Spark actions from a few driver threads, so that small jobs share the
+    cluster instead of queueing; each task returns a row count."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_warehouse(wh: Warehouse, store: TableStore, workers: int = 4) -> DataFrame:
     """Build all sixteen models in dependency order: staging views first, then the stored
-    dimensions and facts that read them. Returns ``model, layer, materialized, rows``."""
-    report = []
+    dimensions and facts, which read only the views and so are written side by side.
+    Returns ``model, layer, materialized, rows``."""
     for name in STAGING_MODELS:
-        view = wh.model(name)
-        view.createOrReplaceTempView(name)
-        report.append((name, "staging", "view", view.count()))
-    for layer, names in (("dimension", DIMENSION_MODELS), ("fact", FACT_MODELS)):
-        for name in names:
-            report.append((name, layer, "table", store.replace(name, wh.model(name))))
-    return wh.spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
+        wh.model(name).createOrReplaceTempView(name)
+    tasks: dict[str, Callable[[], int]] = {name: wh.model(name).count for name in STAGING_MODELS}
+    for name in DIMENSION_MODELS + FACT_MODELS:
+        tasks[name] = partial(store.replace, name, wh.model(name))
+    rows = run_concurrently(tasks, workers)
+    layers = [(n, "staging", "view") for n in STAGING_MODELS] + [(n, "dimension", "table") for n in DIMENSION_MODELS] \
+        + [(n, "fact", "table") for n in FACT_MODELS]
+    return wh.spark.createDataFrame([(n, layer, kind, rows[n]) for n, layer, kind in layers], BUILD_REPORT_SCHEMA)
 
 
 class StoredWarehouse(Warehouse):
@@ -41,11 +54,15 @@ class StoredWarehouse(Warehouse):
     def __init__(self, wh: Warehouse, store: TableStore):
         super().__init__(wh.raw, wh.calendar, wh.box, wh.overrides)
         self.store = store
+        self.committed = store.snapshot()
+        self._frames: dict[str, DataFrame] = {}
 
     def _stored_or_built(self, name: str) -> DataFrame:
-        if self.store.has(name):
-            return self.store.read(name)
-        return getattr(Warehouse, name).func(self)
+        if name not in self._frames:
+            entry = self.committed.get(name)
+            self._frames[name] = (self.spark.read.parquet(entry["path"]) if entry
+                                  else getattr(Warehouse, name).func(self))
+        return self._frames[name]
 
     def model(self, name: str) -> DataFrame:
         if name in DIMENSION_MODELS or name in FACT_MODELS:

@@ -15,7 +15,7 @@ from emporium.functions.geo import COUNTRY_BOX, Box
 from emporium.functions.timestamps import parse_strict
 from emporium.operators.dedup import keep_first
 from emporium.operators.joins import join_null_safe
-from emporium.operators.quantiles import exact_quantiles
+from emporium.operators.quantiles import exact_quantile_of_columns
 
 # Manual English names for two source categories the lookup lacks.
 DEFAULT_CATEGORY_OVERRIDES: dict[str, str] = {
@@ -128,8 +128,6 @@ def stg_geolocation(geolocation: DataFrame, box: Box = COUNTRY_BOX) -> DataFrame
     """
     points = in_box_distinct_points(geolocation, box)
     names = points.groupBy("zip_code_prefix").agg(F.max("city").alias("city"), F.max("state").alias("state"))
-    lat = exact_quantiles(points, ["zip_code_prefix"], "lat", {"lat": 0.5})
-    lng = exact_quantiles(points, ["zip_code_prefix"], "lng", {"lng": 0.5})
-    key = ["zip_code_prefix"]
-    out = join_null_safe(join_null_safe(names, lat, key, "left"), lng, key, "left")
+    medians = exact_quantile_of_columns(points, ["zip_code_prefix"], {"lat": "lat", "lng": "lng"}, 0.5)
+    out = join_null_safe(names, medians, ["zip_code_prefix"], "left")
     return out.select("zip_code_prefix", "lat", "lng", "city", "state")

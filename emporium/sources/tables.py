@@ -9,6 +9,7 @@ for readers that still hold them.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -25,6 +26,10 @@ COMMIT_SCHEMA = StructType([
 
 
 class TableStore:
+    # Appends to one commit log are serialized: Spark's file committer does not allow two jobs
+    # to write into the same folder at once.
+    _commit_lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -43,7 +48,8 @@ class TableStore:
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
         entry = self.spark.createDataFrame([(name, version, path, rows)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.commit_log)
+        with self._commit_lock:
+            entry.coalesce(1).write.mode("append").parquet(self.commit_log)
         return rows
 
     def current(self, name: str) -> dict | None:
@@ -55,6 +61,16 @@ class TableStore:
         latest = log.where(F.col("table_name") == name).orderBy(F.col("version").desc()).limit(1).collect()
         return latest[0].asDict() if latest else None
 
+    def snapshot(self) -> dict[str, dict]:
+        """The newest committed version of every table, read from the log in one pass (one row
+        per table)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+        except Exception:
+            return {}
+        latest = log.groupBy("table_name").agg(F.max(F.struct("version", "path", "rows")).alias("v"))
+        return {r.table_name: {"table_name": r.table_name, **r.v.asDict()} for r in latest.collect()}
+
     def read(self, name: str) -> DataFrame:
         entry = self.current(name)
         if entry is None:
