@@ -30,3 +30,11 @@ def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     c = child.where(F.col(child_col).isNotNull())
     p = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     return c.join(p, c[child_col] == p["_parent_key"], "left_anti")
+
+
+def head_tail(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The n rows with the smallest ``key`` followed by the n with the largest, each part in key
+    order; with fewer than 2n rows some rows appear in both parts. ``part`` says which."""
+    head = df.orderBy(F.col(key).asc()).limit(n).withColumn("part", F.lit("head"))
+    tail = df.orderBy(F.col(key).desc()).limit(n).withColumn("part", F.lit("tail"))
+    return head.unionByName(tail)
