@@ -233,15 +233,15 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 # Business marts ----------------------------------------------------------------------------
 
 def mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth.mart_growth(spark, warehouse(spark, data_dir).fct_orders)
+    return growth.mart_growth(spark, warehouse(spark, data_dir).order_metrics)
 
 
 def mart_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth.mart_order_funnel(warehouse(spark, data_dir).fct_orders)
+    return growth.mart_order_funnel(warehouse(spark, data_dir).order_metrics)
 
 
 def rolling_sales_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth.rolling_sales_7d(spark, warehouse(spark, data_dir).fct_orders)
+    return growth.rolling_sales_7d(spark, warehouse(spark, data_dir).order_metrics)
 
 
 def mart_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,16 +266,16 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_delivery_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return delivery.mart_delivery_satisfaction(spark, wh.fct_orders, wh.fct_reviews)
+    return delivery.mart_delivery_satisfaction(spark, wh.order_metrics, wh.fct_reviews)
 
 
 def mart_freight_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return delivery.mart_freight_by_region(wh.fct_orders, wh.stg_customers)
+    return delivery.mart_freight_by_region(wh.order_metrics, wh.stg_customers)
 
 
 def _seller_perf(wh: Warehouse) -> DataFrame:
-    return sellers.mart_seller_perf(wh.fct_orders, wh.fct_order_items, wh.fct_reviews)
+    return sellers.mart_seller_perf(wh.order_metrics, wh.fct_order_items, wh.fct_reviews)
 
 
 def mart_seller_perf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,24 +297,24 @@ def dim_sellers_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return sellers.seller_monthly_rank(wh.fct_orders, wh.fct_order_items)
+    return sellers.seller_monthly_rank(wh.order_metrics, wh.fct_order_items)
 
 
 def mart_category_perf(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return categories.mart_category_perf(wh.fct_orders, wh.fct_order_items, wh.dim_products, wh.fct_reviews)
+    return categories.mart_category_perf(wh.order_metrics, wh.fct_order_items, wh.dim_products, wh.fct_reviews)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return categories.top_products_per_category(wh.fct_orders, wh.fct_order_items, wh.dim_products)
+    return categories.top_products_per_category(wh.order_metrics, wh.fct_order_items, wh.dim_products)
 
 
 # Order, customer and geographic analyses ---------------------------------------------------
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return orders.payment_reconciliation(wh.fct_orders, wh.stg_payments)
+    return orders.payment_reconciliation(wh.order_metrics, wh.stg_payments)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,17 +328,17 @@ def purchase_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return orders.product_pairs(wh.fct_orders, wh.fct_order_items)
+    return orders.product_pairs(wh.order_metrics, wh.fct_order_items)
 
 
 def state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return geography.state_flows(wh.fct_orders, wh.fct_order_items, wh.stg_customers, wh.stg_sellers)
+    return geography.state_flows(wh.order_metrics, wh.fct_order_items, wh.stg_customers, wh.stg_sellers)
 
 
 def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return geography.shipping_distance(wh.fct_orders, wh.fct_order_items, wh.stg_customers, wh.stg_sellers,
+    return geography.shipping_distance(wh.order_metrics, wh.fct_order_items, wh.stg_customers, wh.stg_sellers,
                                        wh.stg_geolocation)
 
 
@@ -435,13 +435,13 @@ def upsert_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return models.delivery_days_model(wh.fct_orders, wh.fct_order_items, wh.dim_products, wh.stg_customers,
+    return models.delivery_days_model(wh.order_metrics, wh.fct_order_items, wh.dim_products, wh.stg_customers,
                                       wh.dim_sellers, wh.stg_geolocation)
 
 
 def low_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return models.low_score_model(wh.fct_orders, wh.fct_reviews)
+    return models.low_score_model(wh.order_metrics, wh.fct_reviews)
 
 
 def repeat_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,4 +455,4 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return models.category_gmv_forecast(wh.fct_orders, wh.fct_order_items, wh.dim_products)
+    return models.category_gmv_forecast(wh.order_metrics, wh.fct_order_items, wh.dim_products)

@@ -30,7 +30,8 @@ def mart_category_perf(fct_orders: DataFrame, fct_order_items: DataFrame, dim_pr
     per_category = per_order.groupBy("product_category_name_en").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("_items").alias("items"), F.sum("_gmv").alias("_gmv"),
         F.avg("order_score").alias("mean_score"))
-    total = per_category.agg(F.sum("_gmv")).scalar()
+    # One row per category: the total over this small table needs no second pass upstream.
+    total = F.sum("_gmv").over(Window.partitionBy())
     return per_category.select(
         "product_category_name_en", F.col("sales").cast("long").alias("sales"), F.col("items").cast("long").alias("items"),
         F.col("_gmv").cast("double").alias("gmv"),

@@ -24,20 +24,20 @@ MARTS = ("mart_growth", "mart_order_funnel", "mart_rfm", "mart_cohorts", "mart_l
 def build_marts(wh: Warehouse, window: AnalysisWindow = DEFAULT_WINDOW, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """The marts as lazy DataFrames over the given warehouse models."""
     spark = wh.spark
-    perf = sellers.mart_seller_perf(wh.fct_orders, wh.fct_order_items, wh.fct_reviews, window)
+    perf = sellers.mart_seller_perf(wh.order_metrics, wh.fct_order_items, wh.fct_reviews, window)
     return {
-        "mart_growth": growth.mart_growth(spark, wh.fct_orders, window),
-        "mart_order_funnel": growth.mart_order_funnel(wh.fct_orders, window),
+        "mart_growth": growth.mart_growth(spark, wh.order_metrics, window),
+        "mart_order_funnel": growth.mart_order_funnel(wh.order_metrics, window),
         "mart_rfm": retention.mart_rfm(wh.fct_orders, window, as_of),
         "mart_cohorts": retention.mart_cohorts(wh.fct_orders, window),
         "mart_ltv": retention.mart_ltv(wh.fct_orders, window),
         "mart_repeat_rate": retention.mart_repeat_rate(wh.fct_orders, window),
-        "mart_delivery_satisfaction": delivery.mart_delivery_satisfaction(spark, wh.fct_orders, wh.fct_reviews, window),
-        "mart_freight_by_region": delivery.mart_freight_by_region(wh.fct_orders, wh.stg_customers, window),
+        "mart_delivery_satisfaction": delivery.mart_delivery_satisfaction(spark, wh.order_metrics, wh.fct_reviews, window),
+        "mart_freight_by_region": delivery.mart_freight_by_region(wh.order_metrics, wh.stg_customers, window),
         "mart_seller_perf": perf,
         "mart_seller_pareto": sellers.mart_seller_pareto(perf),
         "mart_seller_risk": sellers.mart_seller_risk(perf),
-        "mart_category_perf": categories.mart_category_perf(wh.fct_orders, wh.fct_order_items, wh.dim_products,
+        "mart_category_perf": categories.mart_category_perf(wh.order_metrics, wh.fct_order_items, wh.dim_products,
                                                             wh.fct_reviews, window),
         "dim_sellers_enriched": sellers.dim_sellers_enriched(wh.dim_sellers, perf),
     }

@@ -73,6 +73,10 @@ class StoredWarehouse(Warehouse):
     def fct_orders(self) -> DataFrame:
         return self.model("fct_orders")
 
+    @property
+    def order_metrics(self) -> DataFrame:
+        return self.model("fct_orders")
+
     @property
     def fct_order_items(self) -> DataFrame:
         return self.model("fct_order_items")

@@ -12,22 +12,21 @@ ORDER_TIMESTAMPS = ("purchased_at", "approved_at", "delivered_to_carrier_at", "d
                     "estimated_delivery_at")
 
 
-def fct_orders(stg_orders: DataFrame, stg_order_items: DataFrame, stg_customers: DataFrame) -> DataFrame:
-    """Every order with its person, value, freight, item count and delivery metrics.
+def order_metrics(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+    """Every order with its value, freight, item count and delivery metrics: the order fact
+    without the person, for the many marts that never look at the person.
 
     Items are aggregated to the order grain first (partial aggregation on the map side), then
-    joined on order_id, which reuses the aggregate's hash partitioning; the person is found last
-    through the order's own customer_id.
+    joined on order_id, which reuses the aggregate's hash partitioning.
     """
     items = stg_order_items.groupBy("order_id").agg(
         money_sum_or_zero("price").alias("order_value"),
         money_sum_or_zero("freight_value").alias("freight_value"),
         F.count(F.lit(1)).alias("item_count"))
-    people = stg_customers.select("customer_id", "customer_unique_id")
-    joined = stg_orders.join(items, "order_id", "left").join(people, "customer_id", "left")
+    joined = stg_orders.join(items, "order_id", "left")
     delivered, estimate = F.col("delivered_to_customer_at"), F.col("estimated_delivery_at")
     return joined.select(
-        "order_id", "customer_id", "customer_unique_id", "order_status", *ORDER_TIMESTAMPS,
+        "order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
         F.coalesce(F.col("order_value"), F.lit(0.0)).alias("order_value"),
         F.coalesce(F.col("freight_value"), F.lit(0.0)).alias("freight_value"),
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
@@ -38,6 +37,16 @@ def fct_orders(stg_orders: DataFrame, stg_order_items: DataFrame, stg_customers:
     )
 
 
+def fct_orders(stg_orders: DataFrame, stg_order_items: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Every order with its person, value, freight, item count and delivery metrics. The person
+    is found last, through the order's own customer_id."""
+    people = stg_customers.select("customer_id", "customer_unique_id")
+    metrics = order_metrics(stg_orders, stg_order_items)
+    joined = metrics.join(people, "customer_id", "left")
+    return joined.select("order_id", "customer_id", "customer_unique_id",
+                         *[c for c in metrics.columns if c not in ("order_id", "customer_id")])
+
+
 def fct_order_items(stg_order_items: DataFrame) -> DataFrame:
     """Items with freight over price, exact to 4 places; null unless the price is above 0."""
     return stg_order_items.withColumn("freight_ratio", safe_ratio("freight_value", "price", 4))

@@ -88,6 +88,11 @@ class Warehouse:
     def fct_orders(self) -> DataFrame:
         return facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_customers)
 
+    @cached_property
+    def order_metrics(self) -> DataFrame:
+        """``fct_orders`` without ``customer_unique_id``, which spares the join to customers."""
+        return facts.order_metrics(self.stg_orders, self.stg_order_items)
+
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return facts.fct_order_items(self.stg_order_items)
