@@ -18,6 +18,7 @@ from emporium.operators.dedup import keep_first, surplus_rows
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.quantiles import exact_quantile_of_columns, exact_quantiles, order_bucket
 from emporium.operators.ranking import rank_descending
+from emporium.operators.sequencing import sequence_in_groups
 from emporium.operators.sketches import heavy_hitters
 
 
@@ -156,3 +157,23 @@ def test_heavy_hitters_exact_for_frequent_values(spark):
     for v, c in counts.items():
         if c * 20 >= len(values):
             assert got[v] == c
+
+
+def test_sequence_splits_hot_group_exactly(spark):
+    rng = random.Random(9)
+    rows = [("hot", f"o{i:05d}", rng.randint(0, 50)) for i in range(900)]
+    rows += [(f"p{rng.randint(0, 40)}", f"o{i:05d}", rng.choice([None, rng.randint(0, 50)])) for i in range(900, 1300)]
+    rows += [(None, f"o{i:05d}", rng.randint(0, 50)) for i in range(1300, 1330)]
+    df = spark.createDataFrame(rows, "g string, oid string, t int")
+    order = [F.col("t").asc_nulls_last(), F.col("oid").asc()]
+    got = {r.oid: (r.position, r.previous_oid) for r in sequence_in_groups(df, "g", order, ["oid"], partitions=7).collect()}
+    expected = {}
+    groups = {}
+    for g, oid, t in rows:
+        groups.setdefault(g, []).append((t is None, t if t is not None else 0, oid))
+    for g, members in groups.items():
+        previous = None
+        for i, (_, _, oid) in enumerate(sorted(members), start=1):
+            expected[oid] = (i, previous)
+            previous = oid
+    assert got == expected
