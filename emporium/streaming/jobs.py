@@ -20,7 +20,7 @@ from emporium.plans.marts.common import NOT_SALES
 from emporium.plans.warehouse import staging
 from emporium.plans.warehouse.facts import fct_orders as order_fact
 from emporium.plans.warehouse.staging import review_latest_order
-from emporium.sources.keyed import KeyedTable
+from emporium.sources.keyed import KeyedTable, key_bucket
 from emporium.sources.schemas import RAW_SCHEMAS
 from emporium.sources.tables import TableStore
 
@@ -137,17 +137,19 @@ FACT_COLUMNS = ("order_id", "customer_unique_id", "order_status", "order_value",
 class IncrementalOrderFact:
     """The order fact kept current from arriving order and item rows.
 
-    Arriving rows are first appended to per-batch folders of an order log and an item log
-    (rewriting the folder of a replayed batch, so a replay adds nothing). Then the fact rows of
-    every order the batch touched are recomputed from the logs and upserted by order id. A
-    recomputation reads all items of the order, so items that arrived before their order are
-    counted once the order arrives, and nothing is counted twice.
+    Arriving rows are first written to an order log and an item log, partitioned by the hash
+    bucket of their order id and by batch; a replayed batch overwrites its own partitions, so a
+    replay adds nothing. Then the fact rows of every order the batch touched are recomputed from
+    the log partitions of the touched buckets only, and upserted by order id. A recomputation
+    reads all items of the order, so items that arrived before their order are counted once the
+    order arrives, and nothing is counted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.customers = customers
+        self.buckets = buckets
         schema = StructType.fromJson({"type": "struct", "fields": [
             {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in (
                 ("order_id", "string"), ("customer_unique_id", "string"), ("order_status", "string"),
@@ -158,20 +160,30 @@ class IncrementalOrderFact:
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}_log"
 
-    def _read_log(self, name: str) -> DataFrame:
+    def _read_log(self, name: str, buckets: list[int]) -> DataFrame:
         schema = RAW_SCHEMAS["order_headers" if name == "orders" else "order_items"]
         try:
-            return self.spark.read.schema(schema).parquet(self._log(name))
+            log = self.spark.read.parquet(self._log(name))
         except Exception:
             return self.spark.createDataFrame([], schema)
+        # Filters on the partition columns prune the log to the touched buckets.
+        return log.where(F.col("bucket").isin(*buckets)).select(*schema.fieldNames())
 
     def apply(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self._log(name)}/batch={batch_id:012d}")
-        touched = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        orders = self._read_log("orders").drop("batch").join(touched, "order_id", "left_semi")
-        items = self._read_log("items").drop("batch").join(touched, "order_id", "left_semi")
+        (batch.withColumn("bucket", key_bucket(["order_id"], self.buckets)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(self._log(name)))
+        written = self.spark.read.parquet(self._log(name)).where(F.col("batch") == batch_id)
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        buckets = sorted(r[0] for r in written.select("bucket").distinct().collect())
+        if not buckets:
+            return
+        touched = written.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        orders = self._read_log("orders", buckets).join(touched, "order_id", "left_semi")
+        items = self._read_log("items", buckets).join(touched, "order_id", "left_semi")
+        customers = self.customers.join(orders.select("customer_id"), "customer_id", "left_semi")
         rows = order_fact(staging.stg_orders(orders), staging.stg_order_items(items),
-                          staging.stg_customers(self.customers)).select(*FACT_COLUMNS)
+                          staging.stg_customers(customers)).select(*FACT_COLUMNS)
 
         def replace_touched(old: DataFrame, new: DataFrame) -> DataFrame:
             # Recomputed rows replace stored ones; each is computed from all items of its order.
