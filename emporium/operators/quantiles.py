@@ -5,7 +5,7 @@ hot group (a ZIP prefix with a tenth of all points, a state with a third of all
 the memory of one task. This operator selects the order statistics instead:
 
 1. count each distinct value per group (map-side combined);
-2. put values into order-preserving buckets (64 per power of two, so a bucket spans about 1.6%
+2. put values into order-preserving buckets (256 per power of two, so a bucket spans about 0.4%
    of a value's magnitude) and count rows per bucket; the bucket table is small;
 3. running bucket counts give each bucket's rank range; only buckets holding a target rank are
    kept;
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.joins import join_null_safe
 
-BUCKETS_PER_OCTAVE = 64
+BUCKETS_PER_OCTAVE = 256
 _OCTAVE_OFFSET = 1100  # above the binary exponent range of doubles, so magnitudes stay positive
 
 
