@@ -16,8 +16,9 @@ def payment_reconciliation(fct_orders: DataFrame, stg_payments: DataFrame) -> Da
     due (item prices plus freight), their difference in whole cents, and a status."""
     paid = (stg_payments.where(F.col("order_id").isNotNull()).groupBy("order_id")
             .agg(F.sum(F.col("payment_value").cast(MONEY)).alias("_paid"), F.count(F.lit(1)).alias("payment_lines")))
-    due = fct_orders.select("order_id", (F.col("order_value").cast(MONEY) + F.col("freight_value").cast(MONEY)).alias("_due"),
-                            F.lit(True).alias("_known"))
+    due = fct_orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", (F.col("order_value").cast(MONEY) + F.col("freight_value").cast(MONEY)).alias("_due"),
+        F.lit(True).alias("_known"))
     joined = due.join(paid, "order_id", "full")
     paid_amount = F.coalesce(F.col("_paid"), F.lit(0).cast(MONEY))
     difference = paid_amount - F.col("_due")

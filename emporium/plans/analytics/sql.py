@@ -7,7 +7,8 @@ from emporium.plans.warehouse import sql as wh
 PAYMENT_RECONCILIATION_SQL = BASE + f""",
 paid AS (SELECT order_id, sum(payment_value::DECIMAL(18,2)) AS paid, count(*) AS lines
          FROM ({wh.STG_PAYMENTS_SQL}) p WHERE order_id IS NOT NULL GROUP BY 1),
-due AS (SELECT order_id, order_value::DECIMAL(18,2) + freight_value::DECIMAL(18,2) AS due FROM fct_orders)
+due AS (SELECT order_id, order_value::DECIMAL(18,2) + freight_value::DECIMAL(18,2) AS due FROM fct_orders
+        WHERE order_id IS NOT NULL)
 SELECT coalesce(d.order_id, p.order_id) AS order_id, coalesce(p.paid, 0)::DOUBLE AS paid_amount, d.due::DOUBLE AS due_amount,
        (coalesce(p.paid, 0) - d.due)::DOUBLE AS difference, coalesce(p.lines, 0) AS payment_lines,
        CASE WHEN d.order_id IS NULL THEN 'no_order' WHEN p.order_id IS NULL THEN 'no_payment'
