@@ -456,3 +456,19 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     return models.category_gmv_forecast(wh.order_metrics, wh.fct_order_items, wh.dim_products)
+
+
+# Further analyses ---------------------------------------------------------------------------
+
+def payment_installment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.payment_installment_value(warehouse(spark, data_dir).stg_payments)
+
+
+def seller_shipping_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return geography.seller_shipping_sla(wh.order_metrics, wh.fct_order_items)
+
+
+def review_response_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return geography.review_response_by_state(wh.order_metrics, wh.fct_reviews, wh.stg_customers)

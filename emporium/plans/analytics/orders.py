@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import day_of_week
 from emporium.functions.numeric import MONEY
+from emporium.operators.quantiles import exact_quantiles
 from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, is_sale, order_scores, sales
 
 
@@ -80,3 +81,15 @@ def product_pairs(fct_orders: DataFrame, fct_order_items: DataFrame, window: Ana
     pairs = a.join(b, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders).select("product_a", "product_b", F.col("orders").cast("long")))
+
+
+def payment_installment_value(stg_payments: DataFrame) -> DataFrame:
+    """Per payment type and instalment count: payment lines, orders, mean and exact median line
+    value, over the staged lines (value 0 or more). Credit terms at a glance."""
+    lines = stg_payments.where(F.col("payment_type").isNotNull() & F.col("payment_installments").isNotNull())
+    keys = ["payment_type", "payment_installments"]
+    stats = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.avg("payment_value").alias("mean_value"))
+    medians = exact_quantiles(lines, keys, "payment_value", {"median_value": 0.5})
+    return stats.join(medians, keys, "left").select(*keys, "lines", "orders", "mean_value", "median_value")

@@ -75,3 +75,31 @@ SELECT order_id, seller_id, freight,
        days_to_deliver
 FROM located
 """
+
+PAYMENT_INSTALLMENT_VALUE_SQL = f"""
+SELECT payment_type, payment_installments, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       avg(payment_value) AS mean_value, quantile_cont(payment_value, 0.5) AS median_value
+FROM ({wh.STG_PAYMENTS_SQL}) p
+WHERE payment_type IS NOT NULL AND payment_installments IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SELLER_SHIPPING_SLA_SQL = BASE + """,
+per_order AS (SELECT i.seller_id, i.order_id, count(*) AS items,
+                     count(*) FILTER (WHERE s.delivered_to_carrier_at > i.shipping_limit_at) AS late,
+                     count(*) FILTER (WHERE s.delivered_to_carrier_at IS NOT NULL AND i.shipping_limit_at IS NOT NULL) AS known,
+                     any_value(CAST(trunc((epoch(s.delivered_to_carrier_at) - epoch(s.purchased_at)) / 86400) AS INTEGER)) AS days
+              FROM fct_order_items i JOIN sales s ON i.order_id = s.order_id GROUP BY 1, 2)
+SELECT seller_id, sum(items)::BIGINT AS items, sum(late)::BIGINT AS late_items,
+       sum(late) * 100.0::DOUBLE / nullif(sum(known), 0) AS late_item_pct, avg(days) AS mean_days_to_carrier
+FROM per_order GROUP BY seller_id
+"""
+
+REVIEW_RESPONSE_BY_STATE_SQL = BASE + """,
+r AS (SELECT f.*, c.customer_state FROM fct_reviews f
+      LEFT JOIN fct_orders o ON f.order_id = o.order_id
+      LEFT JOIN customers c ON o.customer_id = c.customer_id)
+SELECT customer_state, count(*) AS reviews, avg(review_score) AS mean_score,
+       quantile_cont(response_days, 0.5) AS median_response_days, avg(response_days) AS mean_response_days
+FROM r GROUP BY customer_state
+"""

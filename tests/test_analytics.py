@@ -16,6 +16,9 @@ QUERIES = {
     "product_pairs": sql.PRODUCT_PAIRS_SQL,
     "state_flows": sql.STATE_FLOWS_SQL,
     "shipping_distance": sql.SHIPPING_DISTANCE_SQL,
+    "payment_installment_value": sql.PAYMENT_INSTALLMENT_VALUE_SQL,
+    "seller_shipping_sla": sql.SELLER_SHIPPING_SLA_SQL,
+    "review_response_by_state": sql.REVIEW_RESPONSE_BY_STATE_SQL,
 }
 
 
