@@ -4,7 +4,9 @@ A window partitioned by group puts each whole group in one task. Here rows are r
 partitioned on (group, order), so a group holding a large share of all rows spans several
 partitions of similar size. Positions and previous rows are computed per partition, and the
 rows at partition edges are fixed up from a table with one row per partition: how many rows of
-the edge group earlier partitions hold, and the last of them.
+the edge group earlier partitions hold, and the last of them. The range-partitioned rows are
+checkpointed first, because range bounds drawn from a sample could differ between two
+evaluations of the same input.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.session import checkpointed
+
 
 def _null_first_key(group: str) -> Column:
     return F.struct(F.col(group).isNotNull().alias("present"), F.col(group).alias("value"))
@@ -26,8 +30,10 @@ def sequence_in_groups(df: DataFrame, group: str, order: Sequence[Column], carry
     first). Null groups form one group. ``order`` must order the rows of a group totally."""
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    # The range bounds come from a sample of the input, so the partition numbers are fixed once
+    # by a checkpoint; every later use then sees the same assignment.
+    ranged = checkpointed(df.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
+                          .withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", group).orderBy(*order)
     local = ranged.withColumn("_n", F.row_number().over(local_w))
     for c in carry:

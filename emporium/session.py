@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting and
 # broadcast conversion from measured sizes) and a fixed session zone. The zone matters only for
@@ -53,3 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/emporium/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there: later uses see
+    exactly the same rows and partitions, and a lost executor costs a re-read rather than a
+    recomputation of the lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
