@@ -1,8 +1,9 @@
 """The declared column assertions, evaluated together.
 
 There are 96 rules: 76 not-null, 16 unique and 4 accepted-values rules over 8 raw tables and the
-16 warehouse models. All not-null and accepted-values rules of one table share one aggregation
-(one scan); each unique rule groups its column once. A failing rule is reported, never raised.
+16 warehouse models. The not-null rules of a table share one aggregation with its unique rule
+(one grouping by the unique column) or, without one, a plain aggregation; accepted-value rules
+count distinct outside values in one more. A failing rule is reported, never raised.
 """
 
 from __future__ import annotations
@@ -59,6 +60,13 @@ def rule_count(rules: Mapping[str, dict] = RULES) -> int:
     return sum(len(r.get("not_null", ())) + len(r.get("unique", ())) + len(r.get("accepted", {})) for r in rules.values())
 
 
+def _labelled(table: str, wide: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
+    """Turn one wide row of failure counts ``r0, r1, ...`` into one row per rule."""
+    pairs = ", ".join(f"'{c}', '{r}', r{i}" for i, (c, r) in enumerate(labels))
+    return wide.selectExpr(f"stack({len(labels)}, {pairs}) AS (column_name, rule, failures)").select(
+        F.lit(table).alias("table_name"), "column_name", "rule", F.col("failures").cast("long").alias("failures"))
+
+
 def _row_rules(table: str, df: DataFrame, spec: dict) -> DataFrame:
     """Not-null and accepted-values failures of one table in one aggregation."""
     aggs, labels = [], []
@@ -70,9 +78,21 @@ def _row_rules(table: str, df: DataFrame, spec: dict) -> DataFrame:
         aggs.append(F.count_distinct(outside))
         labels.append((column, "accepted_values"))
     wide = df.agg(*[a.cast("long").alias(f"r{i}") for i, a in enumerate(aggs)])
-    pairs = ", ".join(f"'{c}', '{r}', r{i}" for i, (c, r) in enumerate(labels))
-    return wide.selectExpr(f"stack({len(labels)}, {pairs}) AS (column_name, rule, failures)").select(
-        F.lit(table).alias("table_name"), "column_name", "rule", "failures")
+    return _labelled(table, wide, labels)
+
+
+def _keyed_rules(table: str, df: DataFrame, spec: dict, key: str) -> DataFrame:
+    """The unique rule on ``key`` and the not-null rules of the same table from one shuffle: rows
+    are grouped by the key (map-side combined), null counts are summed over the groups, and the
+    repeated key values are the non-null groups of two or more rows."""
+    not_null = list(spec.get("not_null", ()))
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                 *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)])
+    aggs = [F.sum(f"_null{i}") for i in range(len(not_null))]
+    aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)))
+    labels = [(c, "not_null") for c in not_null] + [(key, "unique")]
+    wide = groups.agg(*[F.coalesce(a, F.lit(0)).cast("long").alias(f"r{i}") for i, a in enumerate(aggs)])
+    return _labelled(table, wide, labels)
 
 
 def _unique_rule(table: str, df: DataFrame, column: str) -> DataFrame:
@@ -84,15 +104,25 @@ def _unique_rule(table: str, df: DataFrame, column: str) -> DataFrame:
 
 def run_quality_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, dict] = RULES,
                       only: Sequence[str] | None = None) -> DataFrame:
-    """One row per rule: ``table_name, column_name, rule, failures, passed``."""
+    """One row per rule: ``table_name, column_name, rule, failures, passed``.
+
+    A table with one unique column gets its unique and not-null rules from a single grouping by
+    that column; accepted-value rules and any further unique columns are separate aggregations.
+    """
     parts = []
     for table, spec in rules.items():
         if only is not None and table not in only:
             continue
         df = tables[table]
+        unique = list(spec.get("unique", ()))
+        if len(unique) == 1:
+            parts.append(_keyed_rules(table, df, spec, unique[0]))
+            if spec.get("accepted"):
+                parts.append(_row_rules(table, df, {"accepted": spec["accepted"]}))
+            continue
         if spec.get("not_null") or spec.get("accepted"):
             parts.append(_row_rules(table, df, spec))
-        for column in spec.get("unique", ()):
+        for column in unique:
             parts.append(_unique_rule(table, df, column))
     out = union_all(parts)
     return out.withColumn("passed", F.col("failures") == 0)
