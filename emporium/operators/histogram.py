@@ -17,8 +17,9 @@ def equal_width_histogram(spark: SparkSession, values: DataFrame, value: str, bi
     """
     v = F.col(value).cast("double")
     present = values.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    lo_raw = present.agg(F.min("_v")).scalar()
-    hi_raw = present.agg(F.max("_v")).scalar()
+    # Both ends in one scalar subquery, evaluated once.
+    ends = present.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    lo_raw, hi_raw = ends.getField("lo"), ends.getField("hi")
     constant = lo_raw == hi_raw
     lo = F.when(constant, lo_raw - 0.5).otherwise(lo_raw)
     hi = F.when(constant, hi_raw + 0.5).otherwise(hi_raw)

@@ -114,9 +114,10 @@ def delivery_latency(order_headers: DataFrame) -> DataFrame:
     q = exact_quantiles(rows, [], "days", {"median_days": 0.5, "p95_days": 0.95})
     stats = rows.agg(F.count(F.lit(1)).alias("delivered_orders"), F.max("days").alias("max_days"),
                      F.count_if(F.col("late_days") > 0).cast("long").alias("late_orders"))
+    qs = q.select(F.struct("median_days", "p95_days")).scalar()
     return stats.select(
-        "delivered_orders", q.select("median_days").scalar().alias("median_days"),
-        q.select("p95_days").scalar().alias("p95_days"), "max_days", "late_orders",
+        "delivered_orders", qs.getField("median_days").alias("median_days"),
+        qs.getField("p95_days").alias("p95_days"), "max_days", "late_orders",
         percent("late_orders", "delivered_orders").alias("late_pct"))
 
 
@@ -143,8 +144,9 @@ def payment_value_stats(order_payments: DataFrame) -> DataFrame:
     q = exact_quantiles(values, [], "payment_value", {"median_value": 0.5, "p95_value": 0.95})
     stats = values.agg(F.min("payment_value").alias("min_value"), F.max("payment_value").alias("max_value"),
                        F.count_if(F.col("payment_value") <= 0).cast("long").alias("non_positive"))
-    return stats.select("min_value", q.select("median_value").scalar().alias("median_value"),
-                        q.select("p95_value").scalar().alias("p95_value"), "max_value", "non_positive")
+    qs = q.select(F.struct("median_value", "p95_value")).scalar()
+    return stats.select("min_value", qs.getField("median_value").alias("median_value"),
+                        qs.getField("p95_value").alias("p95_value"), "max_value", "non_positive")
 
 
 def review_score_distribution(order_reviews: DataFrame) -> DataFrame:
@@ -164,8 +166,9 @@ def review_response_time(order_reviews: DataFrame) -> DataFrame:
     q = exact_quantiles(answered, [], "days", {"median_days": 0.5, "p95_days": 0.95})
     stats = answered.agg(F.count(F.lit(1)).alias("answered"),
                          F.count_if(F.col("days") < 0).cast("long").alias("negative_responses"))
-    return stats.select("answered", q.select("median_days").scalar().alias("median_days"),
-                        q.select("p95_days").scalar().alias("p95_days"), "negative_responses")
+    qs = q.select(F.struct("median_days", "p95_days")).scalar()
+    return stats.select("answered", qs.getField("median_days").alias("median_days"),
+                        qs.getField("p95_days").alias("p95_days"), "negative_responses")
 
 
 def category_coverage(products: DataFrame) -> DataFrame:
