@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.packing import pack_documents
+from emporium.llm.secrets import BARE, find_secrets
+from emporium.llm.sharding import balanced_shards
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.token_ids import encode_documents
 from emporium.session import run_dir
@@ -53,3 +55,41 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in every document: counts, a digest of the keyword and key patterns' spans, and
+    all spans. A document's source owns it, and the document itself stands for a repository."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    found = find_secrets(docs, owner="source", repository="doc_id", keep=["doc_id"])
+
+    def label(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"] != BARE.name)
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(F.array_join(F.transform(base, label), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", label), ",").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["copied"])).cast("long").alias("n_copied"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Put all documents into shards of even row counts, equal texts together where they fit."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.when(F.col("text").isNotNull(), F.concat_ws(":", F.xxhash64("text"), F.crc32(text.cast("binary")))).alias("link"),
+    )
+    return balanced_shards(docs, "link", shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
