@@ -94,6 +94,18 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return _FOLD[data]
 
 
+def segment_hashes(data: np.ndarray, starts: np.ndarray, ignored: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next one, without the ignored bytes, which
+    may only follow the others."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_tables(len(data))
+    codes = _BYTE_CODE[data]
+    codes *= power[: len(data)]
+    codes[ignored] = 0
+    return mix(np.add.reduceat(codes, starts) * inverse[starts])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Words of each document with a 64-bit hash of each word's bytes."""
     documents = len(offsets) - 1
@@ -108,15 +120,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    power, inverse = _power_tables(len(data))
-    codes = _BYTE_CODE[data]
-    codes *= power[: len(data)]
-    codes[~inside] = 0
-    sums = np.add.reduceat(codes, starts) if len(starts) else np.zeros(0, np.uint64)
     first = np.searchsorted(starts, offsets)
-    return Words(
-        starts, ends, mix(sums * inverse[starts]), np.repeat(np.arange(documents), np.diff(first)), first
-    )
+    hashes = segment_hashes(data, starts, ~inside)
+    return Words(starts, ends, hashes, np.repeat(np.arange(documents), np.diff(first)), first)
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:

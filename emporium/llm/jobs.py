@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.language_id import identify_languages, learn_languages
 from emporium.llm.packing import pack_documents
+from emporium.llm.quality import judge_quality, learn_quality
 from emporium.llm.secrets import BARE, find_secrets
 from emporium.llm.sharding import balanced_shards
 from emporium.llm.token_files import read_token_files, write_token_files
@@ -93,3 +95,17 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return balanced_shards(docs, "link", shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from the labelled ones outside a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    samples = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by fixed rules and the verdict learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, learn_quality(docs, read_table(spark, data_dir, "labels")))
