@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.jaccard_join import similar_groups
 from emporium.llm.language_id import identify_languages, learn_languages
 from emporium.llm.packing import pack_documents
 from emporium.llm.quality import judge_quality, learn_quality
@@ -109,3 +110,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed rules and the verdict learned from the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     return judge_quality(docs, learn_quality(docs, read_table(spark, data_dir, "labels")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of 3-word shingles are at least 90 percent alike."""
+    return similar_groups(read_table(spark, data_dir, "documents"), words_each=3, least=0.9)
