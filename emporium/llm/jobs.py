@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.jaccard_join import similar_groups
 from emporium.llm.language_id import identify_languages, learn_languages
+from emporium.llm.language_model import score_texts
 from emporium.llm.packing import pack_documents
 from emporium.llm.quality import judge_quality, learn_quality
 from emporium.llm.secrets import BARE, find_secrets
@@ -115,3 +116,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose sets of 3-word shingles are at least 90 percent alike."""
     return similar_groups(read_table(spark, data_dir, "documents"), words_each=3, least=0.9)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model learned from all but a held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
