@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.cover_tree import top_inner_products
 from emporium.llm.jaccard_join import similar_groups
 from emporium.llm.language_id import identify_languages, learn_languages
 from emporium.llm.language_model import score_texts
@@ -122,3 +123,14 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a language model learned from all but a held-out seventh."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in whole numbers."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, data_dir, "embeddings").where(usable).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"),
+        (F.col("vec_id") % 100 == 0).alias("asked"),
+    )
+    return top_inner_products(vectors, "asked")
