@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -140,3 +142,9 @@ def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = combine(hashes, words.hashes[k : k + count])
     index = np.flatnonzero(words.document[:count] == words.document[size - 1 :])
     return hashes[index], index
+
+
+def output_schema(results: str, docs: DataFrame, carried: list[str]) -> StructType:
+    """The schema of a task's results, after columns of its input that it hands through."""
+    fields = [docs.schema[name] for name in carried]
+    return StructType([*fields, *StructType.fromDDL(results).fields])

@@ -103,7 +103,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from the labelled ones outside a held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     samples = learn_languages(docs.where(~held_out))
     return identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
 

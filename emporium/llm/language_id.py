@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import text_slices
+from emporium.llm.arrow_text import output_schema, text_slices
 
 UNKNOWN = "und"
 #: Training takes at most this many letters of each language, in excerpts of this many characters.
@@ -149,10 +149,10 @@ def _parser(samples: LanguageSamples) -> _Parser:
     return _Parser(samples)
 
 
-def identify_languages(docs: DataFrame, samples: LanguageSamples) -> DataFrame:
-    """The language of every whole text of `docs` (doc_id, text; other columns are ignored).
+def identify_languages(docs: DataFrame, samples: LanguageSamples, carried: str = "doc_id") -> DataFrame:
+    """The language of every whole text of `docs` (column text; other columns are ignored).
 
-    Returns doc_id; lang_pred, `und` if the text is null or has no letter or no language was
+    Returns the column `carried`; lang_pred, `und` if the text is null or has no letter or no language was
     learned; score, from 0.5 for a tie to 1 (0 for `und`); bits per letter (null for `und`). Of
     equally cheap languages the first by name wins. Repeated rows each get their own result.
     """
@@ -172,10 +172,8 @@ def identify_languages(docs: DataFrame, samples: LanguageSamples) -> DataFrame:
             names, scores, bits = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names), pa.array(scores, pa.float64()), pa.array(bits, pa.float64())],
-                ["doc_id", "lang_pred", "score", "bits"],
+                [carried, "lang_pred", "score", "bits"],
             )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        identify, f"doc_id {id_type}, lang_pred string, score double, bits double"
-    )
+    results = "lang_pred string, score double, bits double"
+    return docs.select(carried, "text").mapInArrow(identify, output_schema(results, docs, [carried]))

@@ -25,7 +25,7 @@ from emporium.llm.arrow_text import combine, fold_case, split_words, text_bytes,
 from emporium.llm.packed import expand, expand_sorted, squeeze, squeeze_sorted
 from emporium.llm.storage import stored
 
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
 #: One in so many training documents is used to learn the weights.
 WEIGHT_SHARE = 8
 _END = np.uint64(0x5851F42D4C957F2D)

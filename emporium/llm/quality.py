@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import segment_hashes, split_words, text_bytes, text_slices, word_windows
+from emporium.llm.arrow_text import (
+    Words, output_schema, segment_hashes, split_words, text_bytes, text_slices, word_windows,
+)
 
 #: Training takes at most about this many labelled rows.
 TRAINING_ROWS = 3_000
@@ -37,7 +39,7 @@ class QualityModel:
     offset: float
 
 
-def _feature_runs(data: np.ndarray, offsets: np.ndarray, words) -> list[tuple[np.ndarray, np.ndarray]]:
+def _feature_runs(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """Feature indexes in text order for each of the three kinds, with each document's borders."""
     grams = np.zeros(0, np.int64)
     if len(data) > 3:
@@ -167,7 +169,7 @@ def _repeats(document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return again, before
 
 
-def text_counts(data: np.ndarray, offsets: np.ndarray, words) -> dict[str, np.ndarray]:
+def text_counts(data: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str, np.ndarray]:
     """The counts that fixed rules use, for each document."""
     documents = len(offsets) - 1
     in_word = np.zeros(len(data) + 1, np.int8)
@@ -196,10 +198,12 @@ def text_counts(data: np.ndarray, offsets: np.ndarray, words) -> dict[str, np.nd
     }
 
 
-def judge_quality(docs: DataFrame, model: QualityModel | None, least_quality: float = LEAST_QUALITY) -> DataFrame:
-    """Counts and verdict for every whole text of `docs` (doc_id, text; other columns are ignored).
+def judge_quality(
+    docs: DataFrame, model: QualityModel | None, least_quality: float = LEAST_QUALITY, carried: str = "doc_id"
+) -> DataFrame:
+    """Counts and verdict for every whole text of `docs` (column text; other columns are ignored).
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
+    Returns the column `carried`, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
     than 50 words, or more than half of the words in repeated 3-word runs), quality (the learned
     probability; null without a model) and kept. A null or empty text has no words and fails.
     Without a model the fixed rules alone decide. Repeated rows each get their own result.
@@ -222,11 +226,7 @@ def judge_quality(docs: DataFrame, model: QualityModel | None, least_quality: fl
                 raw = _raw_scores(model.weights, _feature_runs(data, offsets, words))
                 quality = _sigmoid(model.slope * raw + model.offset)
                 columns += [pa.array(quality), pa.array(~failed & (quality >= least_quality))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *counts, "base_failed", "quality", "kept"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        judge,
-        f"doc_id {id_type}, " + ", ".join(f"{name} long" for name in counts)
-        + ", base_failed boolean, quality double, kept boolean",
-    )
+            yield pa.RecordBatch.from_arrays(columns, [carried, *counts, "base_failed", "quality", "kept"])
+
+    results = ", ".join(f"{name} long" for name in counts) + ", base_failed boolean, quality double, kept boolean"
+    return docs.select(carried, "text").mapInArrow(judge, output_schema(results, docs, [carried]))
