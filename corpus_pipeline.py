@@ -20,28 +20,27 @@ from emporium.llm.secrets import find_secrets, redact
 from emporium.llm.storage import stored
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in `ids`."""
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, judge_quality(docs, model).where("kept").select("doc_id"))
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return judge_quality(rows, model, carried="row").where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no language that can be told, and set `lang` to the one found."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    found = found.select("doc_id", F.col("lang_pred").alias("_lang")).dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("_lang")).select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = identify_languages(rows, learn_languages(docs), carried="row").where(F.col("lang_pred") != UNKNOWN)
+    return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    groups = similar_groups(docs)
-    return _kept(docs, groups.where("doc_id = component_id").select("doc_id"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    # The row number tells rows apart that share an id.
+    groups = similar_groups(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select("doc_id._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
