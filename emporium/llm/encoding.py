@@ -30,7 +30,7 @@ class TextEncoder:
     `cache_size` bounds the pieces remembered; beyond it the memory is emptied and filled anew.
     """
 
-    def __init__(self, path: str, cache_size: int = 1_000_000):
+    def __init__(self, path: str, cache_size: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -90,7 +90,7 @@ class TextEncoder:
         ]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per file and worker process."""
     return TextEncoder(path)

@@ -22,9 +22,9 @@ from emporium.llm.arrow_text import output_schema, text_slices
 
 UNKNOWN = "und"
 #: Training takes at most this many letters of each language, in excerpts of this many characters.
-TRAINING_LETTERS = 40_000
+TRAINING_LETTERS = 30_000
 EXCERPT = 1_000
-_ALPHABET = 46
+_ALPHABET = 40
 
 
 @lru_cache(maxsize=1)

@@ -20,7 +20,7 @@ from emporium.llm.arrow_text import (
 )
 
 #: Training takes at most about this many labelled rows.
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 1_500
 #: Texts with a lower probability of good quality are rejected.
 LEAST_QUALITY = 0.3
 LEAST_WORDS = 50
@@ -145,10 +145,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         found = [row for row, taken in zip(table, part) if taken]
         index = [np.frombuffer(row["index"], np.int32) for row in found]
         values = np.concatenate([np.frombuffer(row["values"], np.float32) for row in found])
-        return labels_found[part], np.repeat(np.arange(len(found)), [len(i) for i in index]), np.concatenate(index), values
+        rows_of = np.repeat(np.arange(len(found)), [len(i) for i in index])
+        return labels_found[part], rows_of, np.concatenate(index).astype(np.int64), values
 
-    weights = _fit(*columns(~held_out))
-    truth, rows_held, index, values = columns(held_out)
+    training, (truth, rows_held, index, values) = columns(~held_out), columns(held_out)
+    del table
+    weights = _fit(*training)
     raw = np.bincount(rows_held, values * weights[index], minlength=len(truth))
     slope, offset = _calibrate(raw, truth)
     return QualityModel(weights.astype(np.float32), slope, offset)
