@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import combine, fold_case, mix, split_words, text_bytes, text_slices, word_windows
 from emporium.llm.components import connected_components
+from emporium.llm.packed import expand_sorted, squeeze_sorted
 from emporium.llm.storage import stored
 
 _CLASS_GROWTH = 1.3
-BLOCK_SETS = 1_000
+#: Clusters with more shingles than this are compared in pairs of blocks.
+BLOCK_SHINGLES = 2_000_000
 LEAF_SETS = 24
 AXES = 64
 
@@ -139,13 +141,14 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
 def cluster_links(sets: list[np.ndarray], least: float, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets with a Jaccard similarity of `least` or more, and only those.
 
+    Sets are sorted arrays of 48-bit hashes.
     With `sides`, pairs within one side are left out: they are found elsewhere.
     """
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     starts = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(sets)), sizes)
-    axis = (every >> np.uint64(40)).astype(np.int64) % AXES
+    axis = (every >> np.uint64(24)).astype(np.int64) % AXES
     points = np.bincount(owner * AXES + axis, minlength=len(sets) * AXES).reshape(-1, AXES)
     leaves = list(_leaves(points, np.arange(len(sets))))
     tops = np.stack([points[leaf].max(axis=0) for leaf in leaves])
@@ -227,7 +230,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
-            sets = [np.frombuffer(data, np.uint64) for data in rows["shingles"]]
+            sets = [expand_sorted(data, np.uint64) for data in rows["shingles"]]
             blocks = np.array(rows["block"])
             sides = blocks if rows["first"][0] != rows["second"][0] else None
             links = cluster_links(sets, least, sides)
@@ -241,21 +244,24 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
             keep = pa.array([len(s) > 0 and _set_hash(s) == n for s, n in zip(sets, batch.column("node").to_pylist())])
             columns = [batch.column(name) for name in ("cluster", "node", "blocks")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([s.tobytes() for s in sets], pa.binary())], ["cluster", "node", "blocks", "shingles"]
+                [*columns, pa.array([squeeze_sorted(s >> np.uint64(16)) for s in sets], pa.binary())], ["cluster", "node", "blocks", "shingles"]
             ).filter(keep)
 
     described = stored(docs.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long"), "shingle-sets")
     signed = docs.select("text").mapInArrow(sign, "key long, node long")
     shared = signed.repartition("key").mapInArrow(meet, "high long, low long").distinct()
     clusters = connected_components(shared, "high", "low").withColumnRenamed("component", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    texts_of = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = clusters.join(sizes, "cluster").join(texts_of, "node")
+    texts_of = described.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    )
+    members = clusters.join(texts_of, "node")
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = members.join(sizes, "cluster")
     sets = docs.join(members, "doc_id").select("text", "cluster", "node", "blocks").mapInArrow(
         load, "cluster long, node long, blocks int, shingles binary"
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = sets.dropDuplicates(["node"]).withColumn("block", block).withColumn(
+    dealt = sets.withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     dealt = dealt.select(
@@ -276,7 +282,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
-    """The rows of each task's blocks, which come one after the other."""
+    """The rows of each pair of blocks, which come one after the other, by node."""
     run: dict[str, list] = {}
     for batch in batches:
         for row in batch.to_pylist():
@@ -284,6 +290,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
             if run and key != (run["cluster"][0], run["first"][0], run["second"][0]):
                 yield run
                 run = {}
+            if run and row["node"] == run["node"][-1]:  # rows that share an id and a text
+                continue
             for name, value in row.items():
                 run.setdefault(name, []).append(value)
     if run:

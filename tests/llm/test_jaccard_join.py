@@ -62,7 +62,7 @@ def test_similar_sets_always_share_a_key():
 
 
 def test_links_between_blocks_only_cross_sides():
-    sets = [np.arange(k, k + 100, dtype=np.uint64) << np.uint64(40) for k in (0, 1, 2, 500)]
+    sets = [np.arange(k, k + 100, dtype=np.uint64) << np.uint64(24) for k in (0, 1, 2, 500)]
     assert len(cluster_links(sets, 0.9)) == 2
     assert all({a, b} == {0, 1} for a, b in cluster_links(sets[:2], 0.9, np.array([0, 1])))
     assert cluster_links(sets[:2], 0.9, np.array([1, 1])) == []
