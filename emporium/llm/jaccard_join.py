@@ -7,8 +7,9 @@ Three steps find all links without comparing all pairs:
    shingles that at least one group is the same in both, so nodes that share no group's signature
    are no link. The connected parts of the nodes that do share one are candidate clusters.
 3. In each cluster, a set's shingle counts per group are a point of an R-tree. The summed minima of
-   a point and a box bound the overlap with every set in the box, which prunes boxes and points;
-   the sets that are left are compared exactly. Nodes that are connected already are not compared.
+   a point and a box bound the overlap with every set in the box, which prunes boxes and points.
+   Clusters are first parted by this bound alone; then the sets themselves are sent, and those
+   that the tree leaves are compared exactly. Nodes that are connected already are not compared.
 
 Large clusters are dealt out as pairs of blocks, so that no task holds a cluster as a whole.
 """
@@ -16,7 +17,7 @@ Large clusters are dealt out as pairs of blocks, so that no task holds a cluster
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import combine, fold_case, mix, split_words, text_bytes, text_slices, word_windows
 from emporium.llm.components import connected_components
-from emporium.llm.packed import expand_sorted, squeeze_sorted
+from emporium.llm.packed import expand, expand_sorted, squeeze, squeeze_sorted
 from emporium.llm.storage import stored
 
 _CLASS_GROWTH = 1.3
 #: Clusters with more shingles than this are compared in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
+BLOCK_POINTS = 10_000
 LEAF_SETS = 24
 AXES = 64
 
@@ -138,26 +140,32 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     yield from _leaves(points, order[len(order) // 2 :])
 
 
-def cluster_links(sets: list[np.ndarray], least: float, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all sets with a Jaccard similarity of `least` or more, and only those.
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group of hashes."""
+    return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % AXES, minlength=AXES).astype(np.uint32)
 
-    Sets are sorted arrays of 48-bit hashes.
-    With `sides`, pairs within one side are left out: they are found elsewhere.
+
+def cluster_links(
+    points: np.ndarray, least: float, sets: list[np.ndarray] | None = None, sides: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect all sets with a Jaccard similarity of `least` or more.
+
+    `points` are the sets' count vectors. With the sets themselves, sorted arrays of hashes, every
+    link is exact; without them, pairs are linked that the counts alone do not rule out. With
+    `sides`, pairs within one side are left out: they are found elsewhere.
     """
-    sizes = np.array([len(s) for s in sets])
-    every = np.concatenate(sets)
-    starts = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    axis = (every >> np.uint64(24)).astype(np.int64) % AXES
-    points = np.bincount(owner * AXES + axis, minlength=len(sets) * AXES).reshape(-1, AXES)
-    leaves = list(_leaves(points, np.arange(len(sets))))
+    sizes = points.sum(axis=1)
+    leaves = list(_leaves(points, np.arange(len(points))))
     tops = np.stack([points[leaf].max(axis=0) for leaf in leaves])
     shortest = np.array([sizes[leaf].min() for leaf in leaves])
-    _, local = np.unique(every, return_inverse=True)
-    marked = np.zeros(len(every), bool)
+    if sets is not None:
+        _, local = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum([len(s) for s in sets])
+        local = np.split(local, ends[:-1])
+        marked = np.zeros(ends[-1], bool)
     ratio = least / (1 + least)
-    forest, links = _Forest(len(sets)), []
-    for k in range(len(sets)):
+    forest, links = _Forest(len(points)), []
+    for k in range(len(points)):
         near = np.minimum(tops, points[k]).sum(axis=1) >= ratio * (sizes[k] + shortest) - 1e-9
         if not near.any():
             continue
@@ -169,19 +177,37 @@ def cluster_links(sets: list[np.ndarray], least: float, sides: np.ndarray | None
         rows = rows[bound >= ratio * (sizes[rows] + sizes[k]) - 1e-9]
         if not len(rows):
             continue
-        own = local[starts[k] : starts[k] + sizes[k]]
-        marked[own] = True
+        if sets is not None:
+            marked[local[k]] = True
         for row in rows.tolist():
             if forest.component[row] == forest.component[k]:
                 continue
-            shared = int(marked[local[starts[row] : starts[row] + sizes[row]]].sum())
-            if shared >= least * (sizes[row] + sizes[k] - shared) - 1e-9:
-                forest.join(k, row)
-                links.append((k, row))
-        marked[own] = False
+            if sets is not None:
+                shared = int(marked[local[row]].sum())
+                if shared < least * (len(local[row]) + len(local[k]) - shared) - 1e-9:
+                    continue
+            forest.join(k, row)
+            links.append((k, row))
+        if sets is not None:
+            marked[local[k]] = False
     return links
 
 
+def _in_blocks(members: DataFrame, weight: str, limit: int) -> DataFrame:
+    """Deal each cluster's members out to all pairs of its blocks of about `limit` weight, so that
+    any two members meet in a task; the rows of a pair of blocks come one after the other."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(sizes, "cluster").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    task = ["cluster", "first", "second"]
+    return (
+        dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+        .select(*task, "node", "block", "data").repartition(*task).sortWithinPartitions(*task, "node")
+    )
+
+
 def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) -> DataFrame:
     """The group of similar documents that each row of `docs` (doc_id, text) belongs to.
 
@@ -199,8 +225,11 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
             sets = shingle_sets(batch.column(1), words_each)
             nodes = [_set_hash(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                ["doc_id", "node", "n_shingles"],
+                [
+                    batch.column(0), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([squeeze(count_vector(s)) for s in sets], pa.binary()),
+                ],
+                ["doc_id", "node", "n_shingles", "point"],
             )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,48 +257,49 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
             pairs = np.unique(np.stack([nodes, least_node])[:, nodes != least_node], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["high", "low"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches):
-            sets = [expand_sorted(data, np.uint64) for data in rows["shingles"]]
-            blocks = np.array(rows["block"])
-            sides = blocks if rows["first"][0] != rows["second"][0] else None
-            links = cluster_links(sets, least, sides)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([rows["node"][link[side]] for link in links], pa.int64()) for side in (0, 1)], ["high", "low"]
-            )
+    def compare(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _runs(batches):
+                sets = [expand_sorted(data, np.uint64) for data in rows["data"]] if exact else None
+                found = map(count_vector, sets) if exact else (expand(data, np.uint32) for data in rows["data"])
+                sides = np.array(rows["block"]) if rows["first"][0] != rows["second"][0] else None
+                links = cluster_links(np.stack(list(found)).astype(np.int64), least, sets, sides)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows["node"][link[side]] for link in links], pa.int64()) for side in (0, 1)],
+                    ["high", "low"],
+                )
+
+        return links_of
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), words_each)
             keep = pa.array([len(s) > 0 and _set_hash(s) == n for s, n in zip(sets, batch.column("node").to_pylist())])
-            columns = [batch.column(name) for name in ("cluster", "node", "blocks")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([squeeze_sorted(s >> np.uint64(16)) for s in sets], pa.binary())], ["cluster", "node", "blocks", "shingles"]
-            ).filter(keep)
+            data = pa.array([squeeze_sorted(s) for s in sets], pa.binary())
+            columns = [batch.column(name) for name in ("cluster", "node", "n_shingles")]
+            yield pa.RecordBatch.from_arrays([*columns, data], ["cluster", "node", "n_shingles", "data"]).filter(keep)
 
-    described = stored(docs.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long"), "shingle-sets")
-    signed = docs.select("text").mapInArrow(sign, "key long, node long")
-    shared = signed.repartition("key").mapInArrow(meet, "high long, low long").distinct()
-    clusters = connected_components(shared, "high", "low").withColumnRenamed("component", "cluster")
+    described = stored(
+        docs.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, point binary"), "shingle-sets"
+    )
     texts_of = described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    members = clusters.join(texts_of, "node")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(sizes, "cluster")
-    sets = docs.join(members, "doc_id").select("text", "cluster", "node", "blocks").mapInArrow(
-        load, "cluster long, node long, blocks int, shingles binary"
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = sets.withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    points = described.select("node", F.col("point").alias("data")).dropDuplicates(["node"])
+    signed = docs.select("text").mapInArrow(sign, "key long, node long")
+    shared = signed.repartition("key").mapInArrow(meet, "high long, low long").distinct()
+    # Sets that share a passage can share a signature too; the count vectors part most of them
+    # before any set is sent.
+    clusters = connected_components(shared, "high", "low").withColumnRenamed("component", "cluster")
+    rough = _in_blocks(clusters.join(points, "node").withColumn("one", F.lit(1)), "one", BLOCK_POINTS)
+    rough = rough.mapInArrow(compare(exact=False), "high long, low long")
+    clusters = connected_components(rough, "high", "low").withColumnRenamed("component", "cluster")
+    sets = docs.join(clusters.join(texts_of, "node"), "doc_id").select("text", "cluster", "node", "n_shingles").mapInArrow(
+        load, "cluster long, node long, n_shingles long, data binary"
     )
-    dealt = dealt.select(
-        "cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "node",
-        "block", "shingles",
+    links = _in_blocks(stored(sets, "shingle-hashes"), "n_shingles", BLOCK_SHINGLES).mapInArrow(
+        compare(exact=True), "high long, low long"
     )
-    task = ["cluster", "first", "second"]
-    links = dealt.repartition(*task).sortWithinPartitions(*task, "node").mapInArrow(compare, "high long, low long")
     groups = connected_components(links, "high", "low")
     labels = groups.join(texts_of, "node")
     lowest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from emporium.llm.jaccard_join import SizeClasses, cluster_links, group_keys, similar_groups
+from emporium.llm.jaccard_join import SizeClasses, cluster_links, count_vector, group_keys, similar_groups
 
 
 def plain_components(texts, size, least):
@@ -62,10 +62,12 @@ def test_similar_sets_always_share_a_key():
 
 
 def test_links_between_blocks_only_cross_sides():
-    sets = [np.arange(k, k + 100, dtype=np.uint64) << np.uint64(24) for k in (0, 1, 2, 500)]
-    assert len(cluster_links(sets, 0.9)) == 2
-    assert all({a, b} == {0, 1} for a, b in cluster_links(sets[:2], 0.9, np.array([0, 1])))
-    assert cluster_links(sets[:2], 0.9, np.array([1, 1])) == []
+    sets = [np.arange(k, k + 100, dtype=np.uint64) << np.uint64(40) for k in (0, 1, 2, 500)]
+    points = np.stack([count_vector(s) for s in sets]).astype(np.int64)
+    assert len(cluster_links(points, 0.9, sets)) == 2
+    assert len(cluster_links(points, 0.9)) >= 2
+    assert cluster_links(points[:2], 0.9, sets[:2], np.array([0, 1])) == [(0, 1)]
+    assert cluster_links(points[:2], 0.9, sets[:2], np.array([1, 1])) == []
 
 
 def test_empty_table(spark):
