@@ -34,6 +34,8 @@ _CLASS_GROWTH = 1.3
 #: Clusters with more shingles than this are compared in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 BLOCK_POINTS = 10_000
+#: Up to this many members, about 10 MB, the table of cluster members is sent to every executor.
+BROADCAST_MEMBERS = 200_000
 LEAF_SETS = 24
 AXES = 64
 
@@ -294,7 +296,10 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
     rough = _in_blocks(clusters.join(points, "node").withColumn("one", F.lit(1)), "one", BLOCK_POINTS)
     rough = rough.mapInArrow(compare(exact=False), "high long, low long")
     clusters = connected_components(rough, "high", "low").withColumnRenamed("component", "cluster")
-    sets = docs.join(clusters.join(texts_of, "node"), "doc_id").select("text", "cluster", "node", "n_shingles").mapInArrow(
+    members = stored(clusters.join(texts_of, "node"), "cluster-members")
+    if members.count() <= BROADCAST_MEMBERS:  # then no text needs to move
+        members = F.broadcast(members)
+    sets = docs.join(members, "doc_id").select("text", "cluster", "node", "n_shingles").mapInArrow(
         load, "cluster long, node long, n_shingles long, data binary"
     )
     links = _in_blocks(stored(sets, "shingle-hashes"), "n_shingles", BLOCK_SHINGLES).mapInArrow(
