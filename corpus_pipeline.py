@@ -36,11 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    # The row number tells rows apart that share an id.
-    groups = similar_groups(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select("doc_id._row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    # The hash tells rows apart that share an id; only rows that repeat as a whole share both.
+    rows = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    groups = similar_groups(rows.select(F.col("_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_rows"))
+    chosen = rows.join(first, "_key")
+    repeated = chosen.where("_rows > 1").dropDuplicates(["_key"])
+    return chosen.where("_rows = 1").unionByName(repeated).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
