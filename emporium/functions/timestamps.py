@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import ColumnLike, col
 
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 SECONDS_PER_DAY = 86400
 
 

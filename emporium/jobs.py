@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emporium.operators.counting import head_tail
 from emporium.plans.analytics import geography, orders
 from emporium.plans.approx import estimates
 from emporium.plans.learning import models
@@ -160,6 +161,11 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.orders_by_month(_raw(spark, data_dir).orders)
 
 
+def orders_first_last_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the first and the last six months, where data collection starts and breaks off."""
+    return head_tail(orders_by_month(spark, data_dir), "year_month", 6)
+
+
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.status_distribution(_raw(spark, data_dir).orders)
 
@@ -366,7 +372,8 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def _area(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A stable folder under the shared folder for one purpose and one input folder, so that a
     re-run replaces what an earlier run stored."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/emporium/{purpose}/{digest}"
 
 
@@ -391,9 +398,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _warehouse_store(spark, data_dir)
     wh = warehouse(spark, data_dir)
-    committed = store.snapshot()
-    if not all(name in committed for name in DIMENSION_MODELS + FACT_MODELS):
-        build.build_warehouse(wh, store)
+    # Always built anew, so that every mart comes from the raw tables as they are now.
+    build.build_warehouse(wh, store)
     stored = build.StoredWarehouse(wh, store)
     return refresh.refresh_analytics_marts(stored, TableStore(spark, _area(spark, data_dir, "marts")))
 
@@ -406,28 +412,33 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------------------
 
+def _arriving(data_dir: str, table: str) -> str:
+    """A raw table as a stream source, be it one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "stream_daily_sales")
-    return streams.stream_daily_sales(spark, f"{data_dir}::order_headers.parquet", _raw(spark, data_dir).items,
+    return streams.stream_daily_sales(spark, _arriving(data_dir, "order_headers"), _raw(spark, data_dir).items,
                                       TableStore(spark, f"{area}/tables"), f"{area}/checkpoint")
 
 
 def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "stream_latest_reviews")
     table = KeyedTable(spark, f"{area}/reviews", ["review_id"], streams.REVIEW_TABLE_SCHEMA)
-    return streams.stream_latest_reviews(spark, f"{data_dir}::order_reviews.parquet", table, f"{area}/checkpoint")
+    return streams.stream_latest_reviews(spark, _arriving(data_dir, "order_reviews"), table, f"{area}/checkpoint")
 
 
 def stream_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "stream_late_delivery_alerts")
-    return streams.stream_late_delivery_alerts(spark, f"{data_dir}::order_headers.parquet", f"{area}/alerts",
+    return streams.stream_late_delivery_alerts(spark, _arriving(data_dir, "order_headers"), f"{area}/alerts",
                                                f"{area}/checkpoint")
 
 
 def upsert_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     area = _area(spark, data_dir, "upsert_fct_orders")
     fact = streams.IncrementalOrderFact(spark, f"{area}/state", _raw(spark, data_dir).customers)
-    return streams.upsert_fct_orders(spark, f"{data_dir}::order_headers.parquet", f"{data_dir}::order_items.parquet", fact,
+    return streams.upsert_fct_orders(spark, _arriving(data_dir, "order_headers"), _arriving(data_dir, "order_items"), fact,
                                      f"{area}/checkpoint")
 
 

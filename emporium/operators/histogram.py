@@ -24,7 +24,10 @@ def equal_width_histogram(spark: SparkSession, values: DataFrame, value: str, bi
     lo = F.when(constant, lo_raw - 0.5).otherwise(lo_raw)
     hi = F.when(constant, hi_raw + 0.5).otherwise(hi_raw)
     width = (hi - lo) / F.lit(float(bins))
-    bin_of = F.least(F.floor((F.col("_v") - lo) / (hi - lo) * bins).cast("int") + 1, F.lit(bins))
+    # The quotient may round to the wrong side of an edge, so the value is held against the edges.
+    near = F.floor((F.col("_v") - lo) / width).cast("int")
+    above, below = F.col("_v") >= lo + (near + 1) * width, F.col("_v") < lo + near * width
+    bin_of = F.least(near + F.when(above, 2).when(below, 0).otherwise(1), F.lit(bins))
     counts = present.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     # The spine has exactly ``bins`` rows: a parameter, not a function of the data.
     spine = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

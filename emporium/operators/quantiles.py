@@ -86,7 +86,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     for name in names:
         pos, lo, hi = F.col(f"_pos_{name}"), F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
         low, high = F.floor(pos), F.ceil(pos)
-        interpolated = (high - pos) * lo + (pos - low) * hi
+        # In this form equal neighbours give exactly their value.
+        interpolated = lo + (hi - lo) * (pos - low)
         out.append(F.when(low == high, lo).otherwise(interpolated).alias(name))
     return picked.select(*keys, *out)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import year_month
 from emporium.functions.geo import COUNTRY_BOX, Box
-from emporium.operators.sketches import heavy_hitters
 from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, sales
 from emporium.plans.warehouse.staging import in_box_distinct_points
 
@@ -16,6 +15,8 @@ from emporium.plans.warehouse.staging import in_box_distinct_points
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: the rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
+# Counters of the frequent-items sketch; its error is about 3.5 / TRACKED_PRODUCTS of all rows.
+TRACKED_PRODUCTS = 50_000
 
 
 def approx_monthly_buyers(fct_orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -51,4 +52,7 @@ def approx_zip_centres(geolocation: DataFrame, box: Box = COUNTRY_BOX) -> DataFr
 
 def approx_top_products(order_items: DataFrame, k: int = 100) -> DataFrame:
     """Up to k products with the most item rows; every product with at least N/k rows appears."""
-    return heavy_hitters(order_items.select("product_id"), "product_id", k).select("product_id", "approx_items")
+    found = order_items.where(F.col("product_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(product_id, {int(k)}, {TRACKED_PRODUCTS})").alias("_top"))
+    return found.select(F.explode("_top").alias("_p")).select(F.col("_p.item").alias("product_id"),
+                                                              F.col("_p.count").alias("approx_items"))

@@ -10,14 +10,14 @@ idempotent (re-applying a batch gives the same rows), which makes a replayed bat
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from emporium.sources.tables import next_version, read_or_empty
+
 BUCKET_COMMIT_SCHEMA = StructType([
     StructField("bucket", IntegerType(), False),
     StructField("version", StringType(), False),
@@ -41,11 +41,11 @@ class KeyedTable:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
+    def _log(self) -> DataFrame:
+        return read_or_empty(self.spark, self.commit_log, BUCKET_COMMIT_SCHEMA)
+
     def _current_paths(self, only: list[int] | None = None) -> list[str]:
-        try:
-            log = self.spark.read.schema(BUCKET_COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
-            return []
+        log = self._log()
         if only is not None:
             log = log.where(F.col("bucket").isin(*only))
         newest = Window.partitionBy("bucket").orderBy(F.col("version").desc())
@@ -74,15 +74,13 @@ class KeyedTable:
         else:
             old = self.spark.createDataFrame([], self.schema)
         merged = merge(old, new).select(*[F.col(f.name) for f in self.schema.fields])
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = next_version(self._log())
         folder = f"{self.root}/version={version}"
         (merged.withColumn("bucket", key_bucket(self.keys, self.buckets))
          .repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder))
         # Every touched bucket is committed, also one the merge emptied, with an empty folder.
-        try:
-            written = {int(r[0]) for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()}
-        except Exception:
-            written = set()
+        layout = StructType([*self.schema.fields, StructField("bucket", IntegerType())])
+        written = {r[0] for r in self.spark.read.schema(layout).parquet(folder).select("bucket").distinct().collect()}
         for b in set(touched) - written:
             self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{folder}/bucket={b}")
         entries = [(b, version, f"{folder}/bucket={b}") for b in touched]

@@ -10,9 +10,9 @@ for readers that still hold them.
 from __future__ import annotations
 
 import threading
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -25,6 +25,24 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows if nothing was written there yet. Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def next_version(log: DataFrame) -> str:
+    """A version that sorts after all those in ``log``, whatever the machine's clock says."""
+    newest = log.agg(F.max("version")).first()[0]
+    number = int(newest.split("-")[0]) + 1 if newest else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     # Appends to one commit log are serialized: Spark's file committer does not allow two jobs
     # to write into the same folder at once.
@@ -38,9 +56,12 @@ class TableStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
+    def _log(self) -> DataFrame:
+        return read_or_empty(self.spark, self.commit_log, COMMIT_SCHEMA)
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the new version of table ``name``; returns its row count."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = next_version(self._log().where(F.col("table_name") == name))
         path = f"{self.root}/{name}/version={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -54,21 +75,13 @@ class TableStore:
 
     def current(self, name: str) -> dict | None:
         """The newest committed version of ``name``: its version, path and rows, or None."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
-            return None
-        latest = log.where(F.col("table_name") == name).orderBy(F.col("version").desc()).limit(1).collect()
+        latest = self._log().where(F.col("table_name") == name).orderBy(F.col("version").desc()).limit(1).collect()
         return latest[0].asDict() if latest else None
 
     def snapshot(self) -> dict[str, dict]:
         """The newest committed version of every table, read from the log in one pass (one row
         per table)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
-            return {}
-        latest = log.groupBy("table_name").agg(F.max(F.struct("version", "path", "rows")).alias("v"))
+        latest = self._log().groupBy("table_name").agg(F.max(F.struct("version", "path", "rows")).alias("v"))
         return {r.table_name: {"table_name": r.table_name, **r.v.asDict()} for r in latest.collect()}
 
     def read(self, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from emporium.functions.numeric import MONEY
 from emporium.functions.timestamps import elapsed_days, parse_strict
@@ -22,16 +22,17 @@ from emporium.plans.warehouse.facts import fct_orders as order_fact
 from emporium.plans.warehouse.staging import review_latest_order
 from emporium.sources.keyed import KeyedTable, key_bucket
 from emporium.sources.schemas import RAW_SCHEMAS
-from emporium.sources.tables import TableStore
+from emporium.sources.tables import TableStore, read_or_empty
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the Parquet files arriving in a folder, oldest files first.
 
     ``source`` is ``folder`` or ``folder::pattern``; the pattern picks the file names of one
-    table among others landing in the same folder.
+    table among others landing in the same folder. A folder name may hold wildcards. It must exist.
     """
     folder, _, pattern = source.partition("::")
+    spark.read.schema(schema).parquet(folder)  # fails if nothing is there
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -162,10 +163,8 @@ class IncrementalOrderFact:
 
     def _read_log(self, name: str, buckets: list[int]) -> DataFrame:
         schema = RAW_SCHEMAS["order_headers" if name == "orders" else "order_items"]
-        try:
-            log = self.spark.read.parquet(self._log(name))
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        layout = StructType([*schema.fields, StructField("bucket", IntegerType()), StructField("batch", LongType())])
+        log = read_or_empty(self.spark, self._log(name), layout)
         # Filters on the partition columns prune the log to the touched buckets.
         return log.where(F.col("bucket").isin(*buckets)).select(*schema.fieldNames())
 

@@ -19,7 +19,6 @@ from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.quantiles import exact_quantile_of_columns, exact_quantiles, order_bucket
 from emporium.operators.ranking import rank_descending
 from emporium.operators.sequencing import sequence_in_groups
-from emporium.operators.sketches import heavy_hitters
 
 
 def test_quantiles_interpolate_like_numpy(spark):
@@ -146,19 +145,6 @@ def test_box_edges(spark):
     assert [(bool(r.i), r.o) for r in rows] == [(True, False), (True, False), (False, True), (False, False), (False, True)]
 
 
-def test_heavy_hitters_exact_for_frequent_values(spark):
-    rng = random.Random(11)
-    values = [f"p{min(int(rng.expovariate(0.05)), 400)}" for _ in range(5000)] + ["hot"] * 2000
-    df = spark.createDataFrame([(v,) for v in values], "product_id string")
-    got = {r.product_id: r.approx_items for r in heavy_hitters(df, "product_id", 20).collect()}
-    counts = {}
-    for v in values:
-        counts[v] = counts.get(v, 0) + 1
-    for v, c in counts.items():
-        if c * 20 >= len(values):
-            assert got[v] == c
-
-
 def test_sequence_splits_hot_group_exactly(spark):
     rng = random.Random(9)
     rows = [("hot", f"o{i:05d}", rng.randint(0, 50)) for i in range(900)]
@@ -177,3 +163,21 @@ def test_sequence_splits_hot_group_exactly(spark):
             expected[oid] = (i, previous)
             previous = oid
     assert got == expected
+
+
+def test_quantile_between_equal_values_is_that_value(spark):
+    df = spark.createDataFrame([("a", 10.9)] * 20, "g string, v double")
+    row = exact_quantiles(df, ["g"], "v", {"low": 0.2, "high": 0.99}).first()
+    assert row.low == row.high == 10.9
+
+
+def test_values_on_inner_edges_go_to_the_upper_bin(spark):
+    df = spark.createDataFrame([(float(d),) for d in (0, 26, 52, 90)], "v double")
+    for bins, width in ((45, 2.0), (90, 1.0)):
+        rows = equal_width_histogram(spark, df, "v", bins).where("count > 0").collect()
+        assert [r["bin"] for r in rows] == [1, int(26 / width) + 1, int(52 / width) + 1, bins]
+
+
+def test_timestamp_with_trailing_newline_is_malformed(spark):
+    df = spark.createDataFrame([("2018-01-02 03:04:05",), ("2018-01-02 03:04:05\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_lenient("t")).collect()] == [False, True]
