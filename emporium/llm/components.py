@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.session import checkpointed
+from emporium.llm.storage import stored
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
@@ -25,14 +25,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Rounds join each node's neighbours to their least one until every component is a star; their
     number grows with the logarithm of the longest path. No component is ever gathered in one task.
     """
-    links = checkpointed(
+    links = stored(
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .distinct()
+        .distinct(),
+        "links",
     )
     state = None
     while True:
-        links = checkpointed(_stars(_stars(links, larger=True), larger=False))
+        links = stored(_stars(_stars(links, larger=True), larger=False), "links")
         found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("high", "low") % 1_000_003)).first()
         if found == state:
             break

@@ -287,13 +287,17 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
     texts_of = described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    points = described.select("node", F.col("point").alias("data")).dropDuplicates(["node"])
+    points = described.select("node", "n_shingles", F.col("point").alias("data")).dropDuplicates(["node"])
     signed = docs.select("text").mapInArrow(sign, "key long, node long")
     shared = signed.repartition("key").mapInArrow(meet, "high long, low long").distinct()
     # Sets that share a passage can share a signature too; the count vectors part most of them
     # before any set is sent.
     clusters = connected_components(shared, "high", "low").withColumnRenamed("component", "cluster")
-    rough = _in_blocks(clusters.join(points, "node").withColumn("one", F.lit(1)), "one", BLOCK_POINTS)
+    # Similar sets have like sizes: they are in the same range of sizes or in neighbouring ones.
+    span = F.floor(F.log("n_shingles") / math.log(1 / least) + 1e-9)
+    sized = clusters.join(points, "node").withColumn("_span", F.explode(F.array(span, span + 1)))
+    sized = sized.withColumn("cluster", F.xxhash64("cluster", "_span")).withColumn("one", F.lit(1))
+    rough = _in_blocks(sized, "one", BLOCK_POINTS)
     rough = rough.mapInArrow(compare(exact=False), "high long, low long")
     clusters = connected_components(rough, "high", "low").withColumnRenamed("component", "cluster")
     members = stored(clusters.join(texts_of, "node"), "cluster-members")
