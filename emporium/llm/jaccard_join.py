@@ -88,7 +88,7 @@ class SizeClasses:
             index += 1
         return index
 
-    @lru_cache(maxsize=None)  # noqa: B019
+    @lru_cache(maxsize=None)
     def groups(self, index: int) -> tuple[int, int]:
         """The number of groups, and of the spare ones among them."""
         largest = self.lowest(index + 1) - 1
@@ -99,7 +99,7 @@ class SizeClasses:
         spare = 1 + math.ceil(1.5 * differing * math.exp(-smallest / (1.1 * differing + 1)))
         return differing + 1 + spare, spare
 
-    @lru_cache(maxsize=4096)  # noqa: B019
+    @lru_cache(maxsize=4096)
     def plan(self, size: int) -> list[tuple[int, int, int]]:
         """(class, groups, spare) of every class in which a set of this size meets others."""
         last = self.index(math.floor(size / self.least + 1e-9))

@@ -167,7 +167,7 @@ def learn_weights(bins: np.ndarray, counts: np.ndarray, known: int, rounds: int
     if not len(counts):
         return weights
     bucket, pair, word = bins.T
-    value = lambda b: np.where(b > 0, 2.0 ** (-(b - 0.5) / _STEPS), 0)
+    value = lambda b: np.where(b > 0, 2.0 ** (-(b - 0.5) / _STEPS), 0)
     estimates = np.stack([value(pair), value(word), np.full(len(pair), 1 / (known + 1))], axis=1)
     for _ in range(rounds):
         share = weights[bucket] * estimates
