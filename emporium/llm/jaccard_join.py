@@ -1,28 +1,28 @@
 """Exact Jaccard self-join of documents by word shingles, with count-vector R-trees.
 
-Three steps find all links without comparing all pairs:
+Four steps find all links without comparing all pairs:
 
 1. Documents become sets of shingle hashes; equal sets are one node from here on.
-2. A set's hash range is cut into groups. Two sets that are similar enough differ in so few
-   shingles that at least one group is the same in both, so nodes that share no group's signature
-   are no link. The connected parts of the nodes that do share one are candidate clusters.
-3. In each cluster, a set's shingle counts per group are a point of an R-tree. The summed minima of
-   a point and a box bound the overlap with every set in the box, which prunes boxes and points.
-   Clusters are first parted by this bound alone; then the sets themselves are sent, and those
-   that the tree leaves are compared exactly. Nodes that are connected already are not compared.
-
-Large clusters are dealt out as pairs of blocks, so that no task holds a cluster as a whole.
+2. All shingles are counted in a table of fixed size. It gives them one order, rare ones first. Two
+   similar sets have one of their first shingles in this order in common, so only nodes that share
+   such a shingle can be linked. Passages that many documents share come last and bring none together.
+3. A set's shingle counts per group of hashes are a point of an R-tree. Among the nodes that share a
+   rare shingle, the summed minima of a point and a box bound the overlap with every set in the box,
+   which prunes boxes and points.
+4. The sets of the nodes that are left are sent and compared exactly, but for nodes that are
+   connected already.
+
+Large groups are dealt out as pairs of blocks, so that no task holds a group as a whole.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import combine, fold_case, mix, split_words, text_bytes, text_slices, word_windows
@@ -30,14 +30,17 @@ from emporium.llm.components import connected_components
 from emporium.llm.packed import expand, expand_sorted, squeeze, squeeze_sorted
 from emporium.llm.storage import stored
 
-_CLASS_GROWTH = 1.3
 #: Clusters with more shingles than this are compared in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 BLOCK_POINTS = 10_000
 #: Up to this many members, about 10 MB, the table of cluster members is sent to every executor.
 BROADCAST_MEMBERS = 200_000
 LEAF_SETS = 24
-AXES = 64
+AXES = 128
+#: The table of shingle counts has two to this power counters, of one byte each when it is sent to
+#: tasks. Shingles that share a counter are only taken for more frequent than they are.
+COUNTER_BITS = 24
+_PIECES = 64
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -62,62 +65,51 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-class SizeClasses:
-    """Size ranges, and how many groups the sets compared in each range are cut into.
+def count_shingles(docs: DataFrame, words_each: int) -> np.ndarray:
+    """How frequent the shingles of each counter are over all texts, in eighths of a doubling."""
 
-    Sets of sizes a and b with Jaccard similarity t or more differ in (1 - t) / (1 + t) * (a + b)
-    shingles at most. With more groups than that, some are the same in both. `spare` groups more
-    make sure that one of the equal groups is not empty, unless both sets have more empty groups
-    than `spare`; such sets also use their empty groups.
-    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        for batch in text_slices(batches):
+            for shingles in shingle_sets(batch.column(0), words_each):
+                np.add.at(counts, _counter(shingles), 1)
+        if counts.any():
+            yield pieces(enumerate(counts.reshape(_PIECES, -1)))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[piece] = sums.get(piece, 0) + expand(data.as_py(), np.uint32).astype(np.int64)
+        if sums:
+            yield pieces((piece, np.rint(8 * np.log2(counts + 1)).astype(np.uint8)) for piece, counts in sums.items())
+
+    def pieces(found: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        numbers, counts = zip(*found)
+        data = pa.array([squeeze(part) for part in counts], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), data], ["piece", "data"])
+
+    schema = "piece int, data binary"
+    found = docs.select("text").mapInArrow(tally, schema).repartition("piece").mapInArrow(total, schema)
+    levels = np.zeros((_PIECES, (1 << COUNTER_BITS) // _PIECES), np.uint8)
+    for piece, data in found.collect():  # as large as the table of counters, whatever the input
+        levels[piece] = expand(bytes(data), np.uint8)
+    return levels.reshape(-1)
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    def __init__(self, least: float):
-        self.least = least
-
-    @staticmethod
-    @lru_cache(maxsize=None)
-    def lowest(index: int) -> int:
-        if index == 0:
-            return 1
-        before = SizeClasses.lowest(index - 1)
-        return max(before + 1, math.ceil(before * _CLASS_GROWTH))
-
-    def index(self, size: int) -> int:
-        index = 0
-        while self.lowest(index + 1) <= size:
-            index += 1
-        return index
-
-    @lru_cache(maxsize=None)
-    def groups(self, index: int) -> tuple[int, int]:
-        """The number of groups, and of the spare ones among them."""
-        largest = self.lowest(index + 1) - 1
-        differing = math.floor((1 - self.least) / (1 + self.least) * 2 * largest + 1e-9)
-        if not differing:
-            return 1, 0
-        smallest = self.least * self.lowest(index)
-        spare = 1 + math.ceil(1.5 * differing * math.exp(-smallest / (1.1 * differing + 1)))
-        return differing + 1 + spare, spare
-
-    @lru_cache(maxsize=4096)
-    def plan(self, size: int) -> list[tuple[int, int, int]]:
-        """(class, groups, spare) of every class in which a set of this size meets others."""
-        last = self.index(math.floor(size / self.least + 1e-9))
-        return [(k, *self.groups(k)) for k in range(self.index(size), last + 1)]
-
-
-def group_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Signatures of a set's groups: equal for two sets only if a group is the same in both."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
-    keys = []
-    for index, groups, spare in classes.plan(len(shingles)):
-        bounds = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // max(groups, 2))
-        cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [len(shingles)]])
-        number = np.arange(groups, dtype=np.uint64) + np.uint64(index << 32)
-        signatures = combine(sums[cuts[1:]] - sums[cuts[:-1]], number)
-        filled = np.diff(cuts) > 0
-        keys.append(signatures[filled] if groups - filled.sum() <= spare else signatures)
-    return np.concatenate(keys)
+
+def rare_shingles(shingles: np.ndarray, levels: np.ndarray, least: float) -> np.ndarray:
+    """The first shingles of a set, rare ones first: as many as a similar set cannot lack all of.
+
+    A set with a similarity of `least` or more has at least that share of these shingles. The order
+    is the same for all sets: by count, then by hash.
+    """
+    wanted = len(shingles) - math.ceil(least * len(shingles) - 1e-9) + 1
+    ranked = levels[_counter(shingles)].astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8)
+    return np.partition(ranked, wanted - 1)[:wanted]
 
 
 class _Forest:
@@ -144,7 +136,7 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
     """How many shingles of a set fall into each group of hashes."""
-    return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % AXES, minlength=AXES).astype(np.uint32)
+    return np.bincount(_counter(shingles) % AXES, minlength=AXES).astype(np.uint32)
 
 
 def cluster_links(
@@ -168,6 +160,8 @@ def cluster_links(
     ratio = least / (1 + least)
     forest, links = _Forest(len(points)), []
     for k in range(len(points)):
+        if len(links) == len(points) - 1:  # all are connected
+            break
         near = np.minimum(tops, points[k]).sum(axis=1) >= ratio * (sizes[k] + shortest) - 1e-9
         if not near.any():
             continue
@@ -195,14 +189,11 @@ def cluster_links(
     return links
 
 
-def _in_blocks(members: DataFrame, weight: str, limit: int) -> DataFrame:
-    """Deal each cluster's members out to all pairs of its blocks of about `limit` weight, so that
-    any two members meet in a task; the rows of a pair of blocks come one after the other."""
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cluster's members out to all pairs of its `blocks` blocks, so that any two members
+    meet in a task; the rows of a pair of blocks come one after the other."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "cluster").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
+    dealt = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = ["cluster", "first", "second"]
     return (
         dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
@@ -220,7 +211,6 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    classes = SizeClasses(least)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -241,31 +231,20 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
             for shingles in shingle_sets(batch.column(0), words_each):
                 if len(shingles) and (node := _set_hash(shingles)) not in seen:
                     seen.add(node)
-                    keys.append(group_keys(shingles, classes))
+                    keys.append(rare_shingles(shingles, levels.value, least))
                     nodes.append(np.full(len(keys[-1]), node))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"]
                 )
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
-        if found:
-            keys, nodes = (np.concatenate(column) for column in zip(*found))
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            head = np.append(True, keys[1:] != keys[:-1])
-            least_node = nodes[np.flatnonzero(head)][np.cumsum(head) - 1]
-            pairs = np.unique(np.stack([nodes, least_node])[:, nodes != least_node], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["high", "low"])
-
     def compare(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _runs(batches):
                 sets = [expand_sorted(data, np.uint64) for data in rows["data"]] if exact else None
                 found = map(count_vector, sets) if exact else (expand(data, np.uint32) for data in rows["data"])
                 sides = np.array(rows["block"]) if rows["first"][0] != rows["second"][0] else None
-                links = cluster_links(np.stack(list(found)).astype(np.int64), least, sets, sides)
+                links = cluster_links(np.stack(list(found)).astype(np.int32), least, sets, sides)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([rows["node"][link[side]] for link in links], pa.int64()) for side in (0, 1)],
                     ["high", "low"],
@@ -278,8 +257,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
             sets = shingle_sets(batch.column("text"), words_each)
             keep = pa.array([len(s) > 0 and _set_hash(s) == n for s, n in zip(sets, batch.column("node").to_pylist())])
             data = pa.array([squeeze_sorted(s) for s in sets], pa.binary())
-            columns = [batch.column(name) for name in ("cluster", "node", "n_shingles")]
-            yield pa.RecordBatch.from_arrays([*columns, data], ["cluster", "node", "n_shingles", "data"]).filter(keep)
+            columns = [batch.column(name) for name in ("cluster", "node", "blocks")]
+            yield pa.RecordBatch.from_arrays([*columns, data], ["cluster", "node", "blocks", "data"]).filter(keep)
 
     described = stored(
         docs.mapInArrow(describe, f"doc_id {id_type}, node long, n_shingles long, point binary"), "shingle-sets"
@@ -288,27 +267,27 @@ def similar_groups(docs: DataFrame, words_each: int = 5, least: float = 0.8) ->
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
     points = described.select("node", "n_shingles", F.col("point").alias("data")).dropDuplicates(["node"])
+    levels = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words_each))
     signed = docs.select("text").mapInArrow(sign, "key long, node long")
-    shared = signed.repartition("key").mapInArrow(meet, "high long, low long").distinct()
-    # Sets that share a passage can share a signature too; the count vectors part most of them
-    # before any set is sent.
-    clusters = connected_components(shared, "high", "low").withColumnRenamed("component", "cluster")
-    # Similar sets have like sizes: they are in the same range of sizes or in neighbouring ones.
-    span = F.floor(F.log("n_shingles") / math.log(1 / least) + 1e-9)
-    sized = clusters.join(points, "node").withColumn("_span", F.explode(F.array(span, span + 1)))
-    sized = sized.withColumn("cluster", F.xxhash64("cluster", "_span")).withColumn("one", F.lit(1))
-    rough = _in_blocks(sized, "one", BLOCK_POINTS)
-    rough = rough.mapInArrow(compare(exact=False), "high long, low long")
-    clusters = connected_components(rough, "high", "low").withColumnRenamed("component", "cluster")
-    members = stored(clusters.join(texts_of, "node"), "cluster-members")
+    # Shingles found in the same nodes stand for one cluster: these figures tell nodes apart.
+    same_key = Window.partitionBy("key")
+    figures = {"rows": F.count("*"), "low": F.min("node"), "high": F.max("node"), "mixed": F.bit_xor("node")}
+    shared = (
+        signed.select("node", *[figure.over(same_key).alias(name) for name, figure in figures.items()])
+        .where("low < high")
+        .select("node", F.xxhash64(*figures).alias("cluster"), F.ceil(F.col("rows") / BLOCK_POINTS).cast("int").alias("blocks"))
+        .dropDuplicates(["cluster", "node"])
+    )
+    rough = _in_blocks(shared.join(points, "node")).mapInArrow(compare(exact=False), "high long, low long")
+    clusters = connected_components(rough, "high", "low").withColumnRenamed("component", "cluster").join(texts_of, "node")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = stored(clusters.join(sizes, "cluster").select("doc_id", "cluster", "node", "blocks"), "cluster-members")
     if members.count() <= BROADCAST_MEMBERS:  # then no text needs to move
         members = F.broadcast(members)
-    sets = docs.join(members, "doc_id").select("text", "cluster", "node", "n_shingles").mapInArrow(
-        load, "cluster long, node long, n_shingles long, data binary"
-    )
-    links = _in_blocks(stored(sets, "shingle-hashes"), "n_shingles", BLOCK_SHINGLES).mapInArrow(
-        compare(exact=True), "high long, low long"
+    sets = docs.join(members, "doc_id").select("text", "cluster", "node", "blocks").mapInArrow(
+        load, "cluster long, node long, blocks int, data binary"
     )
+    links = _in_blocks(sets).mapInArrow(compare(exact=True), "high long, low long")
     groups = connected_components(links, "high", "low")
     labels = groups.join(texts_of, "node")
     lowest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))

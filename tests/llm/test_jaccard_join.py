@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from emporium.llm.jaccard_join import SizeClasses, cluster_links, count_vector, group_keys, similar_groups
+from emporium.llm.jaccard_join import COUNTER_BITS, cluster_links, count_shingles, count_vector, rare_shingles, similar_groups
 
 
 def plain_components(texts, size, least):
@@ -50,15 +50,22 @@ def test_components_match_all_pairs(spark, size, least):
     assert [found[k]["component_id"] for k in range(len(texts))] == want
 
 
-def test_similar_sets_always_share_a_key():
+def test_similar_sets_always_share_a_rare_shingle():
     rng = np.random.default_rng(3)
+    levels = rng.integers(0, 200, 1 << COUNTER_BITS).astype(np.uint8)
     for least in (0.8, 0.9):
-        classes = SizeClasses(least)
         for size in [*range(1, 60), 100, 333, 2000]:
             base = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
             dropped = int(len(base) * (1 - least) + 1e-9)
-            other = base[np.sort(rng.permutation(len(base))[dropped:])]
-            assert set(group_keys(base, classes).tolist()) & set(group_keys(other, classes).tolist())
+            rarest_first = np.lexsort((base, levels[base >> np.uint64(64 - COUNTER_BITS)]))
+            other = np.sort(base[rarest_first[dropped:]])
+            assert set(rare_shingles(base, levels, least).tolist()) & set(rare_shingles(other, levels, least).tolist())
+
+
+def test_shingles_are_counted_over_all_rows(spark):
+    docs = spark.createDataFrame([("a b c d",), ("A b c",), ("x y z",), (None,)], "text string").repartition(3)
+    levels = count_shingles(docs, 3)
+    assert sorted(levels[levels > 0].tolist()) == [8, 8, 13]  # 1, 1 and 2 documents
 
 
 def test_links_between_blocks_only_cross_sides():
