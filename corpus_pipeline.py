@@ -23,13 +23,13 @@ from emporium.llm.storage import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     return judge_quality(rows, model, carried="row").where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no language that can be told, and set `lang` to the one found."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     found = identify_languages(rows, learn_languages(docs), carried="row").where(F.col("lang_pred") != UNKNOWN)
     return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 

@@ -54,6 +54,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def column_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
+    """A column of a batch, or the field of that name of its first column if that holds whole rows:
+    a text that is part of a row need not be sent a second time beside it."""
+    return batch.column(column) if column in batch.schema.names else batch.column(0).field(column)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -61,7 +67,7 @@ def text_slices(
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(column_of(batch, column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
         first = 0
         while first < len(ends):
@@ -69,6 +75,7 @@ def text_slices(
             last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # the worker process lives on after the task
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

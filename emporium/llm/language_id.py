@@ -8,6 +8,7 @@ wins. Only letters count, in lower case; everything between two words counts as
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import output_schema, text_slices
+from emporium.llm.arrow_text import column_of, output_schema, text_slices
 
 UNKNOWN = "und"
 #: Training takes at most this many letters of each language, in excerpts of this many characters.
@@ -144,13 +145,22 @@ def _phrases(codes: bytes, root: list) -> int:
     return count
 
 
-@lru_cache(maxsize=1)
+_parsers: dict[LanguageSamples, _Parser] = {}
+
+
 def _parser(samples: LanguageSamples) -> _Parser:
-    return _Parser(samples)
+    """The parser for these samples, kept for the worker's next tasks. It takes tens of megabytes, so
+    one for other samples goes first; its states refer to each other, which takes a collection."""
+    if samples not in _parsers:
+        _parsers.clear()
+        gc.collect()
+        _parsers[samples] = _Parser(samples)
+    return _parsers[samples]
 
 
 def identify_languages(docs: DataFrame, samples: LanguageSamples, carried: str = "doc_id") -> DataFrame:
-    """The language of every whole text of `docs` (column text; other columns are ignored).
+    """The language of every whole text of `docs` (column text, or field text of the column
+    `carried`; other columns are ignored).
 
     Returns the column `carried`; lang_pred, `und` if the text is null or has no letter or no language was
     learned; score, from 0.5 for a tie to 1 (0 for `und`); bits per letter (null for `und`). Of
@@ -161,7 +171,7 @@ def identify_languages(docs: DataFrame, samples: LanguageSamples, carried: str =
         parser = _parser(samples) if samples.texts else None
         for batch in text_slices(batches):
             rows = []
-            for text in batch.column(1).to_pylist():
+            for text in column_of(batch).to_pylist():
                 costs = parser.costs(text) if parser and text else []
                 if not costs:
                     rows.append((UNKNOWN, 0.0, None))
@@ -176,4 +186,5 @@ def identify_languages(docs: DataFrame, samples: LanguageSamples, carried: str =
             )
 
     results = "lang_pred string, score double, bits double"
-    return docs.select(carried, "text").mapInArrow(identify, output_schema(results, docs, [carried]))
+    sent = [carried, "text"] if "text" in docs.columns else [carried]
+    return docs.select(sent).mapInArrow(identify, output_schema(results, docs, [carried]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import (
-    Words, output_schema, segment_hashes, split_words, text_bytes, text_slices, word_windows,
+    Words, column_of, output_schema, segment_hashes, split_words, text_bytes, text_slices, word_windows,
 )
 
 #: Training takes at most about this many labelled rows.
@@ -203,7 +203,8 @@ def text_counts(data: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str
 def judge_quality(
     docs: DataFrame, model: QualityModel | None, least_quality: float = LEAST_QUALITY, carried: str = "doc_id"
 ) -> DataFrame:
-    """Counts and verdict for every whole text of `docs` (column text; other columns are ignored).
+    """Counts and verdict for every whole text of `docs` (column text, or field text of the column
+    `carried`; other columns are ignored).
 
     Returns the column `carried`, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
     than 50 words, or more than half of the words in repeated 3-word runs), quality (the learned
@@ -217,7 +218,7 @@ def judge_quality(
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in text_slices(batches):
-            data, offsets = text_bytes(batch.column(1))
+            data, offsets = text_bytes(column_of(batch))
             words = split_words(data, offsets)
             found = text_counts(data, offsets, words)
             failed = (found["n_words"] < LEAST_WORDS) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
@@ -231,4 +232,5 @@ def judge_quality(
             yield pa.RecordBatch.from_arrays(columns, [carried, *counts, "base_failed", "quality", "kept"])
 
     results = ", ".join(f"{name} long" for name in counts) + ", base_failed boolean, quality double, kept boolean"
-    return docs.select(carried, "text").mapInArrow(judge, output_schema(results, docs, [carried]))
+    sent = [carried, "text"] if "text" in docs.columns else [carried]
+    return docs.select(sent).mapInArrow(judge, output_schema(results, docs, [carried]))
