@@ -19,6 +19,14 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     return (made if larger else made.unionByName(least.select("high", F.col("least").alias("low")))).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node is either a centre or linked to one centre only, as at the end."""
+    sides = [F.struct(F.col(side).alias("node"), F.lit(up).alias("up")) for side, up in (("high", 1), ("low", 0))]
+    ends = links.select(F.explode(F.array(*sides)).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least"))
+    return nodes.where("up > 1 OR (up = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every linked node with the least node that links reach from it: node, component.
 
@@ -31,13 +39,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct(),
         "links",
     )
-    state = None
-    while True:
+    while not _all_stars(links):
         links = stored(_stars(_stars(links, larger=True), larger=False), "links")
-        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("high", "low") % 1_000_003)).first()
-        if found == state:
-            break
-        state = found
     roots = links.select(F.col("low").alias("node")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
