@@ -1,26 +1,28 @@
-"""Balanced label propagation: linked documents end in the same shard, shards stay even.
+"""Even shards that keep linked documents together.
 
-Documents that share a link value (for instance equal texts) want to be together. Each value's
-documents start in small cells spread over all shards. In every round, cells ask to move to the
-shard where most of their linked documents are, and shards accept them up to an equal share of all
-rows. Then documents without links, and whatever is above a shard's share, fill the shards to
-counts that differ by one at most.
+Documents that share a link value (for instance equal texts) form a group and want to be in one
+shard. Large groups are few: they are placed first, each whole into the fullest shard with room for
+it. Small groups follow in hash order, shard by shard; the few that would cross a shard's end are
+placed like large ones. Then documents without links fill the shards to counts that differ by one at
+most.
 
-All joins work on cells and counts. A link value that holds more rows than a shard is spread over
-as few shards as hold it.
+A group is split only if no shard has room for all of it, and then over as few shards as hold it.
+Group sizes are summed up where they are; no task holds all groups or the rows of a large one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.storage import stored
 from emporium.session import checkpointed
 
-CELLS = 64
-ROUNDS = 4
 _BUCKETS = 512
+#: Groups above this part of a shard are placed one by one.
+_LARGE = 8
 
 
 def _numbered(rows: DataFrame, group: str, row: str, number: str) -> DataFrame:
@@ -37,26 +39,76 @@ def _numbered(rows: DataFrame, group: str, row: str, number: str) -> DataFrame:
     )
 
 
-def _accepted(moves: DataFrame, free: dict[int, int]) -> DataFrame:
-    """Moves in hash order as long as their rows fit into the free places of the shard they go to."""
-    asked = moves.withColumn("_bucket", F.pmod(F.xxhash64("link", "cell"), F.lit(_BUCKETS)))
-    demand = asked.groupBy("wanted", "_bucket").agg(F.sum("rows").alias("rows")).collect()
-    open_buckets = []
-    for shard, places in free.items():
-        for row in sorted((r for r in demand if r["wanted"] == shard), key=lambda r: r["_bucket"]):
-            if row["rows"] <= places:
-                places -= row["rows"]
-                open_buckets.append((shard, row["_bucket"]))
-    spark = moves.sparkSession
-    allowed = spark.createDataFrame(open_buckets, "wanted int, _bucket long")
-    return asked.join(F.broadcast(allowed), ["wanted", "_bucket"]).select("link", "cell", "wanted")
+def _packed(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Places for groups of (link, rows), the largest first: (link, first row, end, shard).
+
+    `room` has the free places of each shard and is brought up to date. A group that fits nowhere
+    fills the emptiest shards.
+    """
+    pieces = []
+    for link, rows in sorted(groups, key=lambda group: (-group[1], group[0])):
+        first = 0
+        while first < rows:
+            fitting = [shard for shard, places in enumerate(room) if places >= rows - first]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            end = min(rows, first + room[shard])
+            pieces.append((link, first, end, shard))
+            room[shard] -= end - first
+            first = end
+    return pieces
+
+
+def _gap(room: list[int], first: Column, end: Column) -> Column:
+    """Free places are numbered shard by shard: the shard that has all of first to end - 1, and the
+    number of its first free place; null if no shard has them all."""
+    gaps, start = [], 0
+    for shard, places in enumerate(room):
+        gaps.append(F.struct(
+            F.lit(shard).alias("shard"), F.lit(start).cast("long").alias("start"), F.lit(start + places).cast("long").alias("end")
+        ))
+        start += places
+    return F.get(F.filter(F.array(*gaps), lambda gap: (gap["start"] <= first) & (end <= gap["end"])), F.lit(0))
+
 
+def _placed(linked: DataFrame, share: int, targets: list[int]) -> DataFrame:
+    """The shard of every row of `linked` (_row, _link) that shares its link with another."""
+    spark = linked.sparkSession
+    groups = checkpointed(linked.groupBy("_link").agg(F.count("*").alias("rows")).where("rows > 1"))
+    room = list(targets)
+    large = F.col("rows") * _LARGE > share
+    pieces = _packed([tuple(row) for row in groups.where(large).collect()], room)
+    # Small groups take the free places in hash order. Hash buckets are summed up on their own.
+    small = groups.where(~large).withColumn("_bucket", F.pmod("_link", F.lit(_BUCKETS)))
+    sums = small.groupBy("_bucket").agg(F.sum("rows").alias("rows"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy("_link").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_offset") + F.coalesce(F.sum("rows").over(within), F.lit(0))
+    small = small.join(F.broadcast(offsets), "_bucket").select("_link", "rows", first.alias("_first"))
+    small = checkpointed(small.select("_link", "rows", _gap(room, F.col("_first"), F.col("_first") + F.col("rows"))["shard"].alias("shard")))
+    for row in small.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("rows").alias("rows")).collect():
+        room[row["shard"]] -= row["rows"]
+    # One group at most crosses the end of each shard.
+    pieces += _packed([(row["_link"], row["rows"]) for row in small.where("shard IS NULL").collect()], room)
 
-def balanced_shards(docs: DataFrame, link: str, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    kind = "_link long, _first long, _end long, shard int"
+    parts = Counter(piece[0] for piece in pieces)
+    whole = F.broadcast(spark.createDataFrame([p for p in pieces if parts[p[0]] == 1], kind))
+    split = F.broadcast(spark.createDataFrame([p for p in pieces if parts[p[0]] > 1], kind))
+    # Every split fills a shard, so the numbered groups are no more than twice the shards.
+    numbered = _numbered(linked.join(split.select("_link").distinct(), "_link", "left_semi"), "_link", "_row", "_number")
+    in_parts = numbered.join(split, "_link").where("_first <= _number AND _number < _end")
+    one_by_one = F.broadcast(spark.createDataFrame([(link,) for link in parts], "_link long"))
+    in_order = linked.join(one_by_one, "_link", "left_anti").join(small.where("shard IS NOT NULL"), "_link")
+    found = [rows.select("_row", "shard") for rows in (linked.join(whole, "_link"), in_parts, in_order)]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def balanced_shards(docs: DataFrame, link: str, shards: int) -> DataFrame:
     """All columns of `docs` with shard (from 0) and slot (the row's place there, without gaps).
 
     Row counts of shards differ by one at most. Rows with the same non-null `link` value share a
-    shard where the equal share allows it. `docs` should be narrow: it is written once and then
+    shard where the equal share allows it: at most one small group for each shard is split. `docs` should be narrow: it is written once and then
     shuffled. An empty table gives an empty one; repeated rows are placed one by one. Columns named
     shard or slot are replaced.
     """
@@ -64,44 +116,16 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, rounds: int = ROUND
     names = [name for name in rows.columns if name != "_row"]
     total = rows.count()
     share = total // shards
-    cell = F.pmod(F.xxhash64("_row"), F.lit(CELLS)).cast("int")
-    linked_values = rows.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link")).count().where("count > 1")
-    members = rows.select("_row", F.xxhash64(link).alias("link"), cell.alias("cell"), F.col(link).alias("_value"))
-    linked = members.join(linked_values.select(F.col("link").alias("_value")), "_value").select("_row", "link", "cell")
-    linked = checkpointed(linked)
-    cells = checkpointed(
-        linked.groupBy("link", "cell").agg(F.count("*").alias("rows")).withColumn("shard", F.col("cell") % shards)
-    )
-    for _ in range(rounds):
-        held = cells.groupBy("link", "shard").agg(F.sum("rows").alias("held"))
-        best = held.groupBy("link").agg(F.max_by("shard", F.struct("held", -F.col("shard"))).alias("wanted"))
-        moves = cells.join(best, "link").where("shard != wanted")
-        load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("rows").alias("n")).collect()}
-        accepted = _accepted(moves, {s: max(0, share - load.get(s, 0)) for s in range(shards)})
-        cells = checkpointed(
-            cells.join(accepted, ["link", "cell"], "left").select(
-                "link", "cell", "rows", F.coalesce("wanted", "shard").alias("shard")
-            )
-        )
-    placed = linked.join(cells.select("link", "cell", "shard"), ["link", "cell"]).select("_row", "shard")
-    placed = checkpointed(_numbered(placed, "shard", "_row", "slot"))
-    sizes = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     targets = [share + (s < total % shards) for s in range(shards)]
-    kept = [min(sizes.get(s, 0), targets[s]) for s in range(shards)]
-    limits = F.element_at(F.array(*map(F.lit, targets)), F.col("shard") + 1)
-    settled = placed.where(F.col("slot") < limits).select("_row", F.col("shard").cast("int"), F.col("slot").cast("long"))
+    linked = rows.where(F.col(link).isNotNull()).select("_row", F.xxhash64(link).alias("_link"))
+    placed = checkpointed(_numbered(_placed(linked, share, targets), "shard", "_row", "slot"))
+    sizes = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
+    settled = placed.select("_row", F.col("shard").cast("int"), F.col("slot").cast("long"))
     rest = rows.select("_row").join(settled.select("_row"), "_row", "left_anti").withColumn("_all", F.lit(0))
-    # Free places, shard by shard, are numbered like the rows that are left.
-    gaps, first = [], 0
-    for shard in range(shards):
-        free = targets[shard] - kept[shard]
-        gaps.append((shard, first, first + free, kept[shard]))
-        first += free
-    place = F.filter(
-        F.array(*[F.struct(*map(lambda v: F.lit(v).cast("long"), gap)) for gap in gaps]),
-        lambda gap: (gap["col2"] <= F.col("_number")) & (F.col("_number") < gap["col3"]),
-    )[0]
+    # Rows that are left take the free places in order, behind those that are settled.
+    gap = _gap([targets[s] - sizes.get(s, 0) for s in range(shards)], F.col("_number"), F.col("_number") + 1)
+    taken = F.element_at(F.array(*[F.lit(sizes.get(s, 0)).cast("long") for s in range(shards)]), gap["shard"] + 1)
     filled = _numbered(rest, "_all", "_row", "_number").select(
-        "_row", place["col1"].cast("int").alias("shard"), (F.col("_number") - place["col2"] + place["col4"]).alias("slot")
+        "_row", gap["shard"].alias("shard"), (F.col("_number") - gap["start"] + taken).alias("slot")
     )
     return rows.join(settled.unionByName(filled), "_row").select(*names, "shard", "slot")

@@ -39,3 +39,26 @@ def test_small_groups_stay_together(spark):
         if r["link"]:
             shards[r["link"]].add(r["shard"])
     assert sum(len(s) == 1 for s in shards.values()) >= 18
+
+
+def shards_of(rows):
+    found = defaultdict(set)
+    for r in rows:
+        if r["link"]:
+            found[r["link"]].add(r["shard"])
+    return found
+
+
+def test_large_group_takes_as_few_shards_as_hold_it(spark):
+    rows = place(spark, ["hot"] * 320 + [None] * 640, 16)
+    assert len(shards_of(rows)["hot"]) == 6
+
+
+@pytest.mark.parametrize("single", [1600, 0])
+def test_small_groups_are_split_at_shard_ends_only(spark, single):
+    rows = place(spark, [f"g{k // 4}" for k in range(1600)] + [None] * single, 16)
+    split = sum(len(shards) > 1 for shards in shards_of(rows).values())
+    assert split == 0
+    rows = place(spark, [f"g{k // 3}" for k in range(1599)] + [None] * single, 16)
+    split = sum(len(shards) > 1 for shards in shards_of(rows).values())
+    assert split <= (0 if single else 16)
