@@ -36,13 +36,23 @@ KINDS = (
     Kind("access", "AKIA[A-Z0-9]+", 0, 20),
     Kind("hex", "[0-9a-f]{24,}+", 0, 24),
 )
-# Long runs with digits and letters that no keyword announces; they count only with a single owner.
+# Long runs that no keyword announces; they count only if they look random and have a single owner.
 BARE = Kind("bare", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
 _NAMES = [kind.name for kind in (*KINDS, BARE)]
 _SPAN = "array<struct<start:int,rank:int,end:int,value:bigint>>"
 
 #: From this many distinct owners on, a value is a copied example.
 EXAMPLE_OWNERS = 3
+#: From this many distinct repositories on, a bare run is common text, whoever owns it.
+COMMON_REPOSITORIES = 100
+
+_UUID = "(?i)(?<![0-9a-z])[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}(?![0-9a-z])"
+# A word or a number between two separators, as in paths, dates and hyphenated names.
+_PLAIN_PART = "(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![A-Za-z0-9])[+/_-]*"
+# Where letters and digits meet or the case changes, but not where a capitalised word begins.
+_BREAK = (
+    "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z](?![a-z]{2}))|(?<=[A-Z]{2})(?=[a-z])"
+)
 
 
 def _spans(text: Column, kind: Kind) -> Column:
@@ -78,24 +88,34 @@ def _spans(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(_SPAN))
 
 
+def _looks_random(run: Column) -> Column:
+    """Whether a run, apart from UUIDs, words and numbers in it, has many different characters and
+    changes between letters, digits and cases as often as random ones do."""
+    rest = F.regexp_replace(F.regexp_replace(run, _UUID, ""), _PLAIN_PART, "")
+    return F.exists(
+        F.array(rest),
+        lambda r: r.rlike("[A-Za-z0-9]{10}") & r.rlike("[0-9]") & r.rlike("[A-Za-z]") & (F.length(r) >= 16)
+        & (F.size(F.array_distinct(F.split(r, ""))) >= 10) & (5 * F.regexp_count(r, F.lit(_BREAK)) >= F.length(r)),
+    )
+
+
 def find_secrets(
     docs: DataFrame, owner: str, repository: str, text: str = "text", example_owners: int = EXAMPLE_OWNERS,
-    keep: list[str] | None = None,
+    keep: list[str] | None = None, common_repositories: int = COMMON_REPOSITORIES,
 ) -> DataFrame:
     """The columns `keep` (default: all) of `docs` and `secrets`: each text's spans by start, then by kind.
 
     A span has kind, start and end (code points, end exclusive), owners and repositories (how many
     distinct ones hold its value in the corpus) and copied (at least `example_owners` owners do).
-    Spans of KINDS are always there; bare ones only if one owner alone holds the value and no other
-    span touches them. A null or empty text has none; a null owner or repository is not counted.
+    Spans of KINDS are always there; bare ones only if they look random, one owner alone and fewer than
+    `common_repositories` repositories hold the value, and no other span touches them. A null or empty text has none; a null owner or repository is not counted.
     Repeated rows each keep their spans. A column of `docs` named `secrets` is replaced.
     """
     body = F.col(text)
     base = F.array_sort(F.concat(*[_spans(body, kind) for kind in KINDS]))
     bare = F.filter(
         _spans(body, BARE),
-        lambda span: F.substring(body, span["start"] + 1, span["end"] - span["start"]).rlike("[0-9]")
-        & F.substring(body, span["start"] + 1, span["end"] - span["start"]).rlike("[A-Za-z]"),
+        lambda span: _looks_random(F.substring(body, span["start"] + 1, span["end"] - span["start"])),
     )
     names = [name for name in (docs.columns if keep is None else keep) if name != "secrets"]
     none = F.array().cast(_SPAN)
@@ -139,7 +159,11 @@ def find_secrets(
             (held["owners"] >= example_owners).alias("copied"),
         )
 
-    kept = F.filter("_all", lambda s: (s["rank"] < len(KINDS)) | (F.element_at("_held", s["value"])["owners"] <= 1))
+    def rare(span: Column) -> Column:
+        held = F.element_at("_held", span["value"])
+        return (held["owners"] <= 1) & (held["repositories"] < common_repositories)
+
+    kept = F.filter("_all", lambda s: (s["rank"] < len(KINDS)) | rare(s))
     with_spans = found.join(counts, "_row").withColumn("secrets", F.transform(F.array_sort(kept), described))
     empty = marked.where(F.size("_base") + F.size(clear) == 0).select(
         *names, F.array().cast(with_spans.schema["secrets"].dataType).alias("secrets")

@@ -64,3 +64,19 @@ def test_empty_table_and_null_owner(spark):
     assert find_secrets(spark.createDataFrame([], kind), "source", "doc_id").count() == 0
     row = find_secrets(spark.createDataFrame([(None, None, f"x {KEY}")] * 2, kind), "source", "doc_id").collect()
     assert [len(r["secrets"]) for r in row] == [1, 1] and row[0]["secrets"][0]["owners"] == 0
+
+
+def test_paths_names_and_common_text_are_no_secrets(spark):
+    plain = [
+        "see example.org/blog/2021/03/how-to-bake-bread today", "id 550e8400-e29b-41d4-a716-446655440000 here",
+        "in /usr/local/lib/python3/site-packages/UserProfileCard2/index", "call getElementById2AndSetValue3 now",
+        "file IMG_20210314_backup_of_holiday-2", "post/a-title-with-words-3f2a9b8c7d1e",
+    ]
+    key = "Qz7Lk29dXw4Rt8Vb1Nc6"
+    secret = [f"bare {key}AB alone", f"hooks/services/2021/{key}CD", f"sk_live_{key}EF", "q8/Zt5+kW3nB7xLr2_Vd9Hc4Jm6"]
+    common = [f"footer {key} of page {k}" for k in range(120)]
+    rows = [(k, "hot" if k % 2 else None, text) for k, text in enumerate(plain + secret + common)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = find_secrets(docs, "source", "doc_id").select("doc_id", redact(F.col("text"), F.col("secrets")).alias("new"))
+    changed = {r["doc_id"] for r in found.collect() if r["new"] != rows[r["doc_id"]][2]}
+    assert changed == set(range(len(plain), len(plain) + len(secret)))
