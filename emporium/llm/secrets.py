@@ -2,7 +2,7 @@
 
 Every span that looks like a credential becomes a hash of its value. Over the whole corpus, hashes
 are counted by distinct owners and repositories: a value that many owners hold is an example
-copied from documentation, while one that a single owner holds is probably live. The work is done
+copied from documentation, while one that few owners hold is probably live. The work is done
 by Spark's own functions; texts are read once and never shuffled, only the hashes are.
 """
 
@@ -36,7 +36,7 @@ KINDS = (
     Kind("access", "AKIA[A-Z0-9]+", 0, 20),
     Kind("hex", "[0-9a-f]{24,}+", 0, 24),
 )
-# Long runs that no keyword announces; they count only if they look random and have a single owner.
+# Long runs that no keyword announces; they count only if they look random and are no copied example.
 BARE = Kind("bare", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
 _NAMES = [kind.name for kind in (*KINDS, BARE)]
 _SPAN = "array<struct<start:int,rank:int,end:int,value:bigint>>"
@@ -107,8 +107,8 @@ def find_secrets(
 
     A span has kind, start and end (code points, end exclusive), owners and repositories (how many
     distinct ones hold its value in the corpus) and copied (at least `example_owners` owners do).
-    Spans of KINDS are always there; bare ones only if they look random, one owner alone and fewer than
-    `common_repositories` repositories hold the value, and no other span touches them. A null or empty text has none; a null owner or repository is not counted.
+    Spans of KINDS are always there; bare ones only if they look random, fewer than `example_owners`
+    owners and `common_repositories` repositories hold the value, and no other span touches them. A null or empty text has none; a null owner or repository is not counted.
     Repeated rows each keep their spans. A column of `docs` named `secrets` is replaced.
     """
     body = F.col(text)
@@ -161,7 +161,7 @@ def find_secrets(
 
     def rare(span: Column) -> Column:
         held = F.element_at("_held", span["value"])
-        return (held["owners"] <= 1) & (held["repositories"] < common_repositories)
+        return (held["owners"] < example_owners) & (held["repositories"] < common_repositories)
 
     kept = F.filter("_all", lambda s: (s["rank"] < len(KINDS)) | rare(s))
     with_spans = found.join(counts, "_row").withColumn("secrets", F.transform(F.array_sort(kept), described))

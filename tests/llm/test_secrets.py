@@ -25,6 +25,7 @@ TEXTS = [
     "bare Zx81kQ0pLm22vN7cB5t9 alone",
     "shared Ab12Cd34Ef56Gh78Ij90Kl once",
     "shared Ab12Cd34Ef56Gh78Ij90Kl twice",
+    "shared Ab12Cd34Ef56Gh78Ij90Kl by a third",
 ]
 
 
@@ -46,7 +47,7 @@ def test_spans_match_plain_search(spark):
         spans = [(s["start"], ranks[s["kind"]], s["end"]) for s in found[k]["secrets"] if s["kind"] != "bare"]
         assert spans == base_spans(text or ""), text
     bare = {k: [s for s in found[k]["secrets"] if s["kind"] == "bare"] for k in found}
-    assert len(bare[9]) == 1 and not bare[10] and not bare[11]
+    assert len(bare[9]) == 1 and not bare[10] and not bare[11] and not bare[12]
 
 
 def test_copied_examples_are_told_from_live_values(spark):
@@ -80,3 +81,10 @@ def test_paths_names_and_common_text_are_no_secrets(spark):
     found = find_secrets(docs, "source", "doc_id").select("doc_id", redact(F.col("text"), F.col("secrets")).alias("new"))
     changed = {r["doc_id"] for r in found.collect() if r["new"] != rows[r["doc_id"]][2]}
     assert changed == set(range(len(plain), len(plain) + len(secret)))
+
+
+def test_bare_value_of_two_owners_is_still_live(spark):
+    rows = [(k, f"owner{k}", f"bare Zx81kQ0pLm22vN7cB5t9 copy {k}") for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    spans = [r["secrets"] for r in find_secrets(docs, "source", "doc_id").collect()]
+    assert [[(s["kind"], s["owners"], s["copied"]) for s in found] for found in spans] == [[("bare", 2, False)]] * 2
