@@ -28,9 +28,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents in no language that can be told, and set `lang` to the one found."""
+    """Leave out documents in no language that can be told, and set `lang` to the one found.
+
+    Languages are learned from all labelled rows of the table `documents`. If it has none, no
+    language can be told: documents with a letter stay as they are.
+    """
+    samples = learn_languages(read_table(spark, sf_dir, "documents"))
+    if not samples.texts:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    found = identify_languages(rows, learn_languages(docs), carried="row").where(F.col("lang_pred") != UNKNOWN)
+    found = identify_languages(rows, samples, carried="row").where(F.col("lang_pred") != UNKNOWN)
     return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 

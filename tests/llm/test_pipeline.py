@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_known_languages
 from emporium.llm.storage import stored
 
 
@@ -30,3 +31,14 @@ def test_stages_keep_columns_and_drop_only_what_they_reject(spark, sf_small):
             assert docs.where("text LIKE '%hunter2%'").count() == 0
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.6 * counts[0]
     assert docs.where("length > 0").count() > 0
+
+
+def test_documents_without_labels_keep_their_place(spark, sf_small, tmp_path):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("doc_id < 40 AND text RLIKE '[a-z]'")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = keep_known_languages(spark, unlabelled, sf_small).select("doc_id", "lang").collect()
+    assert len(found) == docs.count() and all(r["lang"] for r in found)
+    odd = spark.createDataFrame([(-1, "12 -- ?!", None, "s", 8), (-2, None, None, "s", 0)], docs.schema)
+    unlabelled.unionByName(odd).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = keep_known_languages(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in found)
