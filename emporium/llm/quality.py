@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow_text import (
     Words, column_of, output_schema, segment_hashes, split_words, text_bytes, text_slices, word_windows,
 )
+from emporium.llm.storage import stored
 
 #: Training takes at most about this many labelled rows.
 TRAINING_ROWS = 1_500
@@ -111,6 +112,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     only calibrates. Without labelled texts of both classes there is no model.
     """
     labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
+    # Only rows with a text count, so that a small part of the labelled documents is used in full.
+    with_text = docs.where("text IS NOT NULL").select("doc_id")
+    labelled = stored(labelled.join(with_text, "doc_id", "left_semi"), "labelled-rows")
     count = labelled.count()
     if not count:
         return None

@@ -71,3 +71,10 @@ def test_held_out_quality(spark, sf_medium):
 def test_no_model_without_both_labels(spark, rows):
     docs = spark.createDataFrame([(0, "a b"), (1, None)], "doc_id long, text string")
     assert learn_quality(docs, spark.createDataFrame(rows, "doc_id long, quality int")) is None
+
+
+def test_labels_without_a_text_do_not_crowd_out_the_others(spark, sf_medium):
+    labels = documents(spark, sf_medium, "labels")
+    some = documents(spark, sf_medium).join(labels.select("doc_id"), "doc_id", "left_semi").where("doc_id % 10 = 0")
+    others = spark.range(10**6, 2 * 10**6).selectExpr("id AS doc_id", "1 AS quality")
+    assert learn_quality(some, labels.select("doc_id", "quality").unionByName(others), rows=200) is not None
