@@ -3,7 +3,7 @@
 The probability of a word after another mixes three estimates: the pair's share of the first
 word's followers, the word's share of all words, and an equal share for every known word. How much
 each counts depends on how often the first word was seen; these weights are learned by
-expectation-maximisation on documents whose own counts are taken out of the estimates.
+expectation-maximisation on all training documents, whose own counts are taken out of the estimates.
 
 All counts are exact and stay distributed. Documents are gathered into chunks; each chunk sends
 every distinct word and pair once to the task that counts its hash range and gets the totals back
@@ -26,8 +26,6 @@ from emporium.llm.packed import expand, expand_sorted, squeeze, squeeze_sorted
 from emporium.llm.storage import stored
 
 CHUNK_WORDS = 1_000_000
-#: One in so many training documents is used to learn the weights.
-WEIGHT_SHARE = 8
 _END = np.uint64(0x5851F42D4C957F2D)
 _BUCKETS = 24
 _STEPS = 2  # bins per factor of two in the table that the weights are learned from
@@ -200,7 +198,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     arrow_id, id_name = to_arrow_type(id_type), id_type.simpleString()
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     held_out = F.coalesce("held_out", F.lit(False))
-    weigh = ~held_out & (F.pmod(F.xxhash64("doc_id"), F.lit(WEIGHT_SHARE)) == 0)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {
@@ -232,7 +229,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield _batch(list(_totals(run)), kinds)
 
     chunks = stored(
-        docs.select("doc_id", "text", held_out.alias("held_out"), weigh.alias("weigh")).mapInArrow(
+        docs.select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("weigh")).mapInArrow(
             gather,
             f"chunk long, weigh boolean, doc_ids array<{id_name}>, held_out array<boolean>, lengths array<long>, "
             "words binary, stream binary",

@@ -62,3 +62,14 @@ def test_empty_table_and_no_training_rows(spark):
     assert score_texts(spark.createDataFrame([], kind)).count() == 0
     row = score_texts(spark.createDataFrame([(1, "a b", True)], kind)).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0.0)
+
+
+def test_weights_come_from_every_training_document(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(1))}" for _ in range(60)) for _ in range(12)]
+    totals = []
+    for first in (0, 1000):
+        rows = [(first + k, text, False) for k, text in enumerate(texts)]
+        found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+        totals.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
+    assert totals[0] == pytest.approx(totals[1])
