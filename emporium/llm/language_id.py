@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gc
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,6 +26,7 @@ UNKNOWN = "und"
 #: Training takes at most this many letters of each language, in excerpts of this many characters.
 TRAINING_LETTERS = 30_000
 EXCERPT = 1_000
+_BEGINNING = 100
 _ALPHABET = 40
 
 
@@ -45,7 +47,7 @@ def learn_languages(labelled: DataFrame, letters: int = TRAINING_LETTERS) -> Lan
     """Sample text of every language in `labelled` (doc_id, lang, text).
 
     Rows without a language or text are left out. About `letters / EXCERPT` distinct texts of each
-    language are taken, chosen by a hash of id and text, or all texts where there are fewer.
+    language are taken, chosen by a hash of id and text, or all texts where there are fewer. Of texts that begin alike one is taken.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -58,7 +60,9 @@ def learn_languages(labelled: DataFrame, letters: int = TRAINING_LETTERS) -> Lan
     drawn = known.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
     rows = drawn.select("lang", F.substring("text", 1, EXCERPT).alias("text")).limit(2 * wanted * len(counts)).collect()
     texts: dict[str, list[str]] = {}
-    for lang, text in sorted({(r["lang"], r["text"]) for r in rows}):
+    # Texts that begin alike are near copies: one is enough. The order has nothing to do with the words.
+    distinct = {(lang, text[:_BEGINNING]): text for lang, text in sorted({(r["lang"], r["text"]) for r in rows})}
+    for (lang, _), text in sorted(distinct.items(), key=lambda item: (item[0][0], zlib.crc32(item[1].encode()), item[1])):
         texts.setdefault(lang, []).append(text)
     return LanguageSamples(tuple((lang, " ".join(found)[:letters]) for lang, found in texts.items()))
 

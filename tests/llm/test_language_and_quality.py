@@ -78,3 +78,11 @@ def test_labels_without_a_text_do_not_crowd_out_the_others(spark, sf_medium):
     some = documents(spark, sf_medium).join(labels.select("doc_id"), "doc_id", "left_semi").where("doc_id % 10 = 0")
     others = spark.range(10**6, 2 * 10**6).selectExpr("id AS doc_id", "1 AS quality")
     assert learn_quality(some, labels.select("doc_id", "quality").unionByName(others), rows=200) is not None
+
+
+def test_near_copies_do_not_fill_the_training_text(spark):
+    copies = [(k, "aa", "aaa copied text " * 60 + str(k)) for k in range(40)]
+    others = [(100 + k, "aa", f"z{k} other words " * 60) for k in range(40)]
+    labelled = spark.createDataFrame(copies + others, "doc_id long, lang string, text string")
+    (_, text), = learn_languages(labelled).texts
+    assert text.count("other") > 5 * text.count("copied")
