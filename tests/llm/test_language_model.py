@@ -66,7 +66,7 @@ def test_empty_table_and_no_training_rows(spark):
 
 def test_weights_come_from_every_training_document(spark):
     rng = random.Random(3)
-    texts = [" ".join(f"w{int(rng.paretovariate(1))}" for _ in range(60)) for _ in range(12)]
+    texts = [" ".join(f"w{int(rng.paretovariate(1))}" for _ in range(60)) for _ in range(60)]
     totals = []
     for first in (0, 1000):
         rows = [(first + k, text, False) for k, text in enumerate(texts)]
