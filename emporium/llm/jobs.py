@@ -6,12 +6,14 @@ that are small enough to keep and compare for every row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.cover_tree import top_inner_products
+from emporium.llm.infilling import fill_in_middle, original_text
 from emporium.llm.jaccard_join import similar_groups
 from emporium.llm.language_id import identify_languages, learn_languages
 from emporium.llm.language_model import score_texts
@@ -19,8 +21,12 @@ from emporium.llm.packing import pack_documents
 from emporium.llm.quality import judge_quality, learn_quality
 from emporium.llm.secrets import BARE, find_secrets
 from emporium.llm.sharding import balanced_shards
+from emporium.llm.storage import stored
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.token_ids import encode_documents
+from emporium.llm.toxicity import learn_toxicity, score_toxicity
+from emporium.llm.vector_codes import compress_vectors
+from emporium.operators.joins import join_null_safe
 from emporium.session import run_dir
 
 
@@ -134,3 +140,35 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("vec_id") % 100 == 0).alias("asked"),
     )
     return top_inner_products(vectors, "asked")
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all documents for fill-in-the-middle training: cuts, and digests of the new text and of
+    the text rebuilt from it."""
+    rewritten = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return rewritten.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to eight bytes each: codes, errors and a digest of the codebooks."""
+    found, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    found = stored(found, "vector-codes")
+    # The sums are read back from files, whose size tells Spark whether it can broadcast them.
+    by_label = stored(found.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    hex_code = F.array_join(F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0")), "")
+    return join_null_safe(found, by_label, ["label"]).select(
+        "vec_id", hex_code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels outside a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = learn_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
