@@ -20,7 +20,7 @@ from emporium.plans.marts import categories, delivery, growth, retention, seller
 from emporium.plans.marts import refresh
 from emporium.plans.profiling import profile, report
 from emporium.plans.quality import checks, suite
-from emporium.plans.warehouse import build
+from emporium.plans.warehouse import build, load
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
 from emporium.session import shared_dir
 from emporium.sources import extracts
@@ -386,6 +386,16 @@ def load_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.load_raw_extracts(spark, manifest, TableStore(spark, _area(spark, data_dir, "raw")))
 
 
+def load_and_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract files in a folder, each as CSV if ``<table>.csv`` is there and else as Parquet,
+    and build the warehouse from the stored raw tables."""
+    folder = data_dir.rstrip("/")
+    manifest = {name: f"{folder}/{name}.csv" for name in RAW_TABLES}
+    manifest = {name: path if extracts.exists(spark, path) else f"{folder}/{name}.parquet" for name, path in manifest.items()}
+    stores = [TableStore(spark, _area(spark, data_dir, purpose)) for purpose in ("raw", "warehouse")]
+    return load.load_and_build_warehouse(spark, manifest, *stores)
+
+
 def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, _area(spark, data_dir, "validated"))
     return extracts.validate_raw_extracts(_raw(spark, data_dir).all(), store)

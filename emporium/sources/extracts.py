@@ -3,6 +3,9 @@
 A manifest maps each raw table to its file. Parquet files are read with the declared schema;
 CSV files (header row, quoted fields with doubled quotes, empty cells null) are read as text and
 cast to the declared types by column name, since a schema on a CSV read binds by position.
+
+Spark can cut a CSV file into parts for many tasks only if no quoted cell holds a line break. This
+is tested first, in parallel, and only files with such cells are read by one task each.
 """
 
 from __future__ import annotations
@@ -39,15 +42,26 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted cell of a CSV file or folder spans lines.
+
+    The first line of such a cell opens a quote that it doesn't close, so it holds an odd number of
+    quotes; a doubled quote inside a cell adds two. Without such a cell every line holds an even number.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one extract file with its declared schema, binding columns by name."""
-    if path.lower().endswith(".csv"):
-        text = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
-        return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one extract file with its declared schema, binding columns by name. Empty CSV cells,
+    quoted or not, become null."""
+    if path.lower().rstrip("/").endswith(".csv"):
+        text = spark.read.csv(path, header=True, escape='"', multiLine=has_quoted_breaks(spark, path), inferSchema=False)
+        return text.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).limit(0).collect()
         return True
@@ -57,23 +71,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def load_present_extracts(spark: SparkSession, manifest: Mapping[str, str], store: TableStore,
+                          schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> dict[str, int | None]:
+    """Load each present file of ``manifest`` into the raw table of that name, replacing it. Returns
+    the rows loaded per manifest entry, null for a missing file."""
+    present = {name for name, path in manifest.items() if exists(spark, path)}
+    return {name: store.replace(name, read_extract(spark, path, schemas[name])) if name in present else None
+            for name, path in manifest.items()}
+
+
 def load_raw_extracts(spark: SparkSession, manifest: Mapping[str, str], store: TableStore,
                       schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> DataFrame:
-    """Load each present file of ``manifest`` into the raw table of that name, replacing it.
+    """Load the present files of ``manifest`` into raw tables.
 
     Returns one row per manifest entry: ``table_name, status ('loaded' or 'missing'),
     rows_loaded``. Fails, writing nothing, when no file is present.
     """
-    present = {name: path for name, path in manifest.items() if _exists(spark, path)}
-    if not present:
+    loaded = load_present_extracts(spark, manifest, store, schemas)
+    if all(rows is None for rows in loaded.values()):
         raise FileNotFoundError("none of the extract files in the manifest exists")
-    report = []
-    for name, path in manifest.items():
-        if name not in present:
-            report.append((name, "missing", None))
-            continue
-        rows = store.replace(name, read_extract(spark, path, schemas[name]))
-        report.append((name, "loaded", rows))
+    report = [(name, "missing" if rows is None else "loaded", rows) for name, rows in loaded.items()]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 

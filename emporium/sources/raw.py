@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.timestamps import parse_lenient
 from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES, TIMESTAMP_COLUMNS
+from emporium.sources.tables import TableStore
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -71,6 +72,23 @@ class RawTables:
         return self["category_translation"]
 
 
+class StoredRawTables(RawTables):
+    """The nine raw tables as a store holds them at the moment this is made: a later load of new
+    extracts does not change what is read here."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root)
+        self.versions = store.snapshot()
+        absent = [name for name in RAW_TABLES if name not in self.versions]
+        if absent:
+            raise FileNotFoundError(f"raw tables never loaded: {', '.join(absent)}")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.versions[name]["path"])
+        return self._frames[name]
+
+
 def with_lenient_timestamps(df: DataFrame, name: str) -> DataFrame:
     """The profiler's view of a raw table: its timestamp text parsed, malformed values null."""
     cols = TIMESTAMP_COLUMNS.get(name, ())
