@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators.counting import head_tail
+from emporium.operators.counting import first_and_last
 from emporium.plans.analytics import geography, orders
 from emporium.plans.approx import estimates
 from emporium.plans.learning import models
@@ -22,7 +22,7 @@ from emporium.plans.profiling import profile, report
 from emporium.plans.quality import checks, suite
 from emporium.plans.warehouse import build, load
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
-from emporium.session import shared_dir
+from emporium.session import checkpointed, shared_dir
 from emporium.sources import extracts
 from emporium.sources.keyed import KeyedTable
 from emporium.sources.raw import RawTables
@@ -134,6 +134,7 @@ def check_negative_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
+    wh.stg_geolocation = checkpointed(wh.stg_geolocation)  # two models read these medians
     tables = dict(wh.raw.all())
     tables.update({name: wh.model(name) for name in STAGING_MODELS + DIMENSION_MODELS + FACT_MODELS})
     return suite.run_quality_suite(tables)
@@ -163,7 +164,7 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_first_last_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the first and the last six months, where data collection starts and breaks off."""
-    return head_tail(orders_by_month(spark, data_dir), "year_month", 6)
+    return first_and_last(orders_by_month(spark, data_dir), "year_month", 6)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     return c.join(p, c[child_col] == p["_parent_key"], "left_anti")
 
 
-def head_tail(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The n rows with the smallest ``key`` followed by the n with the largest, each part in key
-    order; with fewer than 2n rows some rows appear in both parts. ``part`` says which."""
-    head = df.orderBy(F.col(key).asc()).limit(n).withColumn("part", F.lit("head"))
-    tail = df.orderBy(F.col(key).desc()).limit(n).withColumn("part", F.lit("tail"))
-    return head.unionByName(tail)
+def first_and_last(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The n rows with the smallest ``key`` as ``part`` 'first' and the n with the largest as 'last', each
+    with its ``position`` from the smallest on; with fewer than 2n rows some rows are in both parts."""
+    ends = [("first", df.orderBy(F.col(key).asc()).limit(n)), ("last", df.orderBy(F.col(key).desc()).limit(n))]
+    first, last = (add_position(rows, [F.col(key)]).select(F.lit(part).alias("part"), "position", *df.columns) for part, rows in ends)
+    return first.unionByName(last)

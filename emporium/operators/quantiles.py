@@ -2,13 +2,14 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, so one
 hot group (a ZIP prefix with a tenth of all points, a state with a third of all orders) lands in
-the memory of one task. This operator selects the order statistics instead:
+the memory of one task. This operator selects the order statistics instead, by narrowing the range
+of values around each of them:
 
 1. count each distinct value per group (map-side combined);
-2. put values into order-preserving buckets (256 per power of two, so a bucket spans about 0.4%
-   of a value's magnitude) and count rows per bucket; the bucket table is small;
-3. running bucket counts give each bucket's rank range; only buckets holding a target rank are
-   kept;
+2. put values into order-preserving buckets (256 per power of two) and count rows per bucket;
+   running bucket counts give each bucket's rank range, and only buckets holding a target rank stay;
+3. split what is in them again, 4096 times finer. A ZIP prefix whose coordinates all begin with the
+   same three digits fills one of the first buckets, but thousands of the second ones;
 4. ranks inside the kept buckets come from a sorted window over their distinct values, which
    Spark spills to disk if it must.
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from emporium.operators.joins import join_null_safe
 
 BUCKETS_PER_OCTAVE = 256
+FINE_BUCKETS_PER_OCTAVE = 2**20
 _OCTAVE_OFFSET = 1100  # above the binary exponent range of doubles, so magnitudes stay positive
 
 
@@ -42,38 +44,49 @@ def order_bucket(c: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
     return F.when(c == 0, F.lit(0).cast("long")).when(c > 0, magnitude.cast("long")).otherwise(-magnitude.cast("long"))
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+def _holding(buckets: DataFrame, group: Sequence[str], bucket: str, probs: Mapping[str, float]) -> DataFrame:
+    """Of buckets with their row counts (``_bn``), group sizes (``_n``) and the rank where their group
+    begins (``_first``), those that hold a target rank, with the rank where they begin (``_start``)."""
+    running = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = (buckets.withColumn("_end", F.col("_first") + F.sum("_bn").over(running))
+              .withColumn("_start", F.col("_end") - F.col("_bn")))
+    targets = [end(_position(p)) for p in probs.values() for end in (F.floor, F.ceil)]
+    hits = F.exists(F.array(*targets), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))
+    return ranged.where(hits).select(*group, bucket, "_start", "_n")
+
+
+def _position(p: float) -> Column:
+    return (F.col("_n") - 1).cast("double") * F.lit(float(p))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
+                    weight: str | None = None) -> DataFrame:
     """Per group of ``keys`` (null keys form one group; no keys: one global row), one column per
     entry of ``probs`` holding the exact interpolated quantile of the non-null, non-NaN values of
     ``value``. Groups without values are absent; the global row is null when there are none.
+
+    If ``df`` is itself a table of value counts, ``weight`` names the column with the counts.
     """
     keys = list(keys)
     names = list(probs)
     v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counted = (vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-               .withColumn("_b", order_bucket(F.col("_v"))))
-
-    # Rank range [_start, _end) of each bucket, and the group size _n.
-    group = Window.partitionBy(*keys)
-    buckets = (counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))
-               .withColumn("_end", F.sum("_bn").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_n", F.sum("_bn").over(group))
-               .withColumn("_start", F.col("_end") - F.col("_bn")))
-    position = {name: (F.col("_n") - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
-    targets = []
-    for name in names:
-        targets += [F.floor(position[name]), F.ceil(position[name])]
-    hits = F.exists(F.array(*targets), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))
-    wanted = buckets.where(hits).select(*keys, "_b", "_start", "_n")
+    rows = F.count(F.lit(1)) if weight is None else F.sum("_w")
+    vals = df.select(*keys, v.alias("_v"), *([F.col(weight).alias("_w")] if weight else []))
+    counted = (vals.where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*keys, "_v").agg(rows.alias("_c"))
+               .withColumn("_b", order_bucket(F.col("_v"))).withColumn("_f", order_bucket(F.col("_v"), FINE_BUCKETS_PER_OCTAVE)))
+
+    coarse = (counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))
+              .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*keys))).withColumn("_first", F.lit(0)))
+    near = join_null_safe(counted, _holding(coarse, keys, "_b", probs), keys + ["_b"])
+    fine = near.groupBy(*keys, "_b", "_f").agg(F.sum("_c").alias("_bn"), F.min("_n").alias("_n"), F.min("_start").alias("_first"))
+    inside = join_null_safe(counted, _holding(fine, keys + ["_b"], "_f", probs), keys + ["_b", "_f"])
 
     # Rank range of each distinct value inside the wanted buckets.
-    inside = join_null_safe(counted, wanted, keys + ["_b"])
-    run = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    run = Window.partitionBy(*keys, "_b", "_f").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (inside.withColumn("_vend", F.col("_start") + F.sum("_c").over(run))
               .withColumn("_vstart", F.col("_vend") - F.col("_c")))
-    for name in names:
-        pos = position[name]
+    for name, p in probs.items():
+        pos = _position(p)
         ranked = (ranked.withColumn(f"_pos_{name}", pos)
                   .withColumn(f"_lo_{name}", F.when((F.floor(pos) >= F.col("_vstart")) & (F.floor(pos) < F.col("_vend")), F.col("_v")))
                   .withColumn(f"_hi_{name}", F.when((F.ceil(pos) >= F.col("_vstart")) & (F.ceil(pos) < F.col("_vend")), F.col("_v"))))

@@ -23,6 +23,7 @@ from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.quantiles import exact_quantiles
 from emporium.plans.quality.checks import union_all
 from emporium.plans.warehouse.staging import PRODUCT_MEASURES
+from emporium.session import checkpointed
 from emporium.sources.raw import with_lenient_timestamps
 
 NULL_SHARE_THRESHOLD = 5.0
@@ -201,11 +202,16 @@ def geolocation_profile(geolocation: DataFrame, box: Box = COUNTRY_BOX) -> DataF
 
 
 def payment_histogram(spark: SparkSession, order_payments: DataFrame, bins: int = 50) -> DataFrame:
-    """Payment values from 0 to their 99th percentile (taken before filtering), in equal bins."""
-    values = order_payments.select("payment_value").where(~is_missing("payment_value"))
-    p99 = exact_quantiles(values, [], "payment_value", {"p99": 0.99}).scalar()
-    kept = values.where((F.col("payment_value") >= 0) & (F.col("payment_value") <= p99))
-    return equal_width_histogram(spark, kept, "payment_value", bins, "lines")
+    """Payment values from 0 to their 99th percentile (taken before filtering), in equal bins.
+
+    The payments are read once, into a stored table with the lines per distinct value. The percentile,
+    the range and the bins all come from that table.
+    """
+    values = order_payments.where(~is_missing("payment_value")).groupBy("payment_value")
+    counts = checkpointed(values.agg(F.count(F.lit(1)).alias("lines")))
+    top = exact_quantiles(counts, [], "payment_value", {"p99": 0.99}, weight="lines").first()["p99"]
+    kept = counts.where(F.col("payment_value").between(0, F.lit(top).cast("double")))
+    return equal_width_histogram(spark, kept, "payment_value", bins, "lines", weight="lines")
 
 
 def delivery_histogram(spark: SparkSession, order_headers: DataFrame, bins: int = 45, max_days: int = 90) -> DataFrame:

@@ -1,19 +1,19 @@
 """The declared column assertions, evaluated together.
 
 There are 96 rules: 76 not-null, 16 unique and 4 accepted-values rules over 8 raw tables and the
-16 warehouse models. The not-null rules of a table share one aggregation with its unique rule
-(one grouping by the unique column) or, without one, a plain aggregation; accepted-value rules
-count distinct outside values in one more. A failing rule is reported, never raised.
+16 warehouse models. A failing rule is reported, never raised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans.quality.checks import union_all
+from emporium.session import run_dir
 
 ORDER_STATUSES = ("approved", "canceled", "created", "delivered", "invoiced", "processing", "shipped", "unavailable")
 PAYMENT_TYPES = ("boleto", "credit_card", "debit_card", "not_defined", "voucher")
@@ -60,69 +60,61 @@ def rule_count(rules: Mapping[str, dict] = RULES) -> int:
     return sum(len(r.get("not_null", ())) + len(r.get("unique", ())) + len(r.get("accepted", {})) for r in rules.values())
 
 
-def _labelled(table: str, wide: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
-    """Turn one wide row of failure counts ``r0, r1, ...`` into one row per rule."""
-    pairs = ", ".join(f"'{c}', '{r}', r{i}" for i, (c, r) in enumerate(labels))
-    return wide.selectExpr(f"stack({len(labels)}, {pairs}) AS (column_name, rule, failures)").select(
-        F.lit(table).alias("table_name"), "column_name", "rule", F.col("failures").cast("long").alias("failures"))
-
-
-def _row_rules(table: str, df: DataFrame, spec: dict) -> DataFrame:
-    """Not-null and accepted-values failures of one table in one aggregation."""
-    aggs, labels = [], []
-    for column in spec.get("not_null", ()):
-        aggs.append(F.count_if(F.col(column).isNull()))
-        labels.append((column, "not_null"))
-    for column, values in spec.get("accepted", {}).items():
-        outside = F.when(F.col(column).isNotNull() & ~F.col(column).isin(*values), F.col(column))
-        aggs.append(F.count_distinct(outside))
-        labels.append((column, "accepted_values"))
-    wide = df.agg(*[a.cast("long").alias(f"r{i}") for i, a in enumerate(aggs)])
-    return _labelled(table, wide, labels)
-
-
-def _keyed_rules(table: str, df: DataFrame, spec: dict, key: str) -> DataFrame:
-    """The unique rule on ``key`` and the not-null rules of the same table from one shuffle: rows
-    are grouped by the key (map-side combined), null counts are summed over the groups, and the
-    repeated key values are the non-null groups of two or more rows."""
-    not_null = list(spec.get("not_null", ()))
-    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
-                                 *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)])
-    aggs = [F.sum(f"_null{i}") for i in range(len(not_null))]
-    aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)))
-    labels = [(c, "not_null") for c in not_null] + [(key, "unique")]
-    wide = groups.agg(*[F.coalesce(a, F.lit(0)).cast("long").alias(f"r{i}") for i, a in enumerate(aggs)])
-    return _labelled(table, wide, labels)
-
-
-def _unique_rule(table: str, df: DataFrame, column: str) -> DataFrame:
-    repeated = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1))
-    return repeated.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"), "failures")
+def _repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """How many non-null values occur twice or more."""
+    groups = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.where(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _outside_values(df: DataFrame, column: str, accepted: Sequence) -> DataFrame:
+    """How many distinct non-null values are not accepted."""
+    outside = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted)).select(column).distinct()
+    return outside.agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _write_counting_nulls(spark: SparkSession, df: DataFrame, not_null: Sequence[str], kept: Sequence[str],
+                          path: str) -> list[int]:
+    """Build a table once: write its columns ``kept`` and count nulls in others on the way. The counts are
+    part of the writing tasks, and Spark adds each part's up once, however often a task was started."""
+    seen = Observation()
+    columns = list(dict.fromkeys([*not_null, *kept]))
+    counts = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(not_null)]
+    counted = df.select(columns).observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+    if kept:
+        counted.select(*kept).write.parquet(path)
+    else:
+        counted.write.format("noop").mode("overwrite").save()
+    found = seen.get
+    return [found[f"n{i}"] for i in range(len(not_null))]
 
 
 def run_quality_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, dict] = RULES,
-                      only: Sequence[str] | None = None) -> DataFrame:
+                      only: Sequence[str] | None = None, workers: int = 4) -> DataFrame:
     """One row per rule: ``table_name, column_name, rule, failures, passed``.
 
-    A table with one unique column gets its unique and not-null rules from a single grouping by
-    that column; accepted-value rules and any further unique columns are separate aggregations.
+    Every table is built once, whatever the number of its rules: nulls are counted while the few columns
+    that the other rules need are written to a working folder, and those rules read that copy.
     """
-    parts = []
-    for table, spec in rules.items():
-        if only is not None and table not in only:
-            continue
-        df = tables[table]
-        unique = list(spec.get("unique", ()))
-        if len(unique) == 1:
-            parts.append(_keyed_rules(table, df, spec, unique[0]))
-            if spec.get("accepted"):
-                parts.append(_row_rules(table, df, {"accepted": spec["accepted"]}))
+    chosen = {name: spec for name, spec in rules.items() if only is None or name in only}
+    spark = next(iter(tables.values())).sparkSession
+    folder = run_dir(spark, "quality-suite")
+    kept = {name: list(dict.fromkeys([*spec.get("unique", ()), *spec.get("accepted", {})])) for name, spec in chosen.items()}
+
+    def check(name: str) -> list[int]:
+        return _write_counting_nulls(spark, tables[name], chosen[name].get("not_null", ()), kept[name], f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        nulls = dict(zip(chosen, pool.map(check, chosen)))
+    counted = [(name, column, "not_null", count) for name, spec in chosen.items()
+               for column, count in zip(spec.get("not_null", ()), nulls[name])]
+    parts = [spark.createDataFrame(counted, "table_name string, column_name string, rule string, failures long")]
+    for name, spec in chosen.items():
+        if not kept[name]:
             continue
-        if spec.get("not_null") or spec.get("accepted"):
-            parts.append(_row_rules(table, df, spec))
-        for column in unique:
-            parts.append(_unique_rule(table, df, column))
-    out = union_all(parts)
-    return out.withColumn("passed", F.col("failures") == 0)
+        copy = spark.read.schema(tables[name].select(*kept[name]).schema).parquet(f"{folder}/{name}")
+        found = [(column, "unique", _repeated_values(copy, column)) for column in spec.get("unique", ())]
+        found += [(column, "accepted_values", _outside_values(copy, column, values))
+                  for column, values in spec.get("accepted", {}).items()]
+        parts += [failures.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                                  F.lit(rule).alias("rule"), "failures") for column, rule, failures in found]
+    return union_all(parts).withColumn("passed", F.col("failures") == 0)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from emporium.functions.geo import COUNTRY_BOX
 from emporium.functions.numeric import safe_ratio
 from emporium.functions.timestamps import elapsed_days, elapsed_days_floor, parse_lenient, parse_strict
-from emporium.operators.counting import head_tail, orphan_keys, value_counts
+from emporium.operators.counting import first_and_last, orphan_keys, value_counts
 from emporium.operators.dedup import keep_first, surplus_rows
 from emporium.operators.histogram import equal_width_histogram
-from emporium.operators.quantiles import exact_quantile_of_columns, exact_quantiles, order_bucket
+from emporium.operators.quantiles import FINE_BUCKETS_PER_OCTAVE, exact_quantile_of_columns, exact_quantiles, order_bucket
 from emporium.operators.ranking import rank_descending
 from emporium.operators.sequencing import sequence_in_groups
 
@@ -112,10 +112,27 @@ def test_histogram_closes_last_bin(spark):
     assert rows[0].lower == 2.5 and rows[-1].upper == 3.5 and sum(r["count"] for r in rows) == 2
 
 
-def test_head_tail_repeats_rows_when_short(spark):
-    df = spark.createDataFrame([(f"2017-{m:02d}",) for m in range(1, 9)], "m string")
-    rows = head_tail(df, "m", 6).collect()
-    assert len(rows) == 12 and len({r.m for r in rows}) == 8
+def test_first_and_last_repeat_rows_when_short(spark):
+    df = spark.createDataFrame([(f"2017-{m:02d}",) for m in range(8, 0, -1)], "m string")
+    found = sorted(tuple(r) for r in first_and_last(df, "m", 6).collect())
+    assert found == [(part, k, f"2017-{k + shift:02d}") for part, shift in (("first", 0), ("last", 2)) for k in range(1, 7)]
+
+
+def test_close_values_fall_into_many_fine_buckets(spark):
+    """Latitudes of one made-up town: no bucket that is sorted holds more than 1% of them."""
+    points = spark.range(50_000).select((-23.6 + F.rand(4) / 5).alias("lat"))
+    sizes = points.groupBy(order_bucket(F.col("lat"), FINE_BUCKETS_PER_OCTAVE)).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 500
+    values = sorted(r.lat for r in points.collect())
+    assert exact_quantiles(points, [], "lat", {"m": 0.5}).first().m == pytest.approx((values[24_999] + values[25_000]) / 2, abs=1e-12)
+
+
+def test_value_counts_give_the_quantiles_of_their_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, 3), ("a", 9.0, 1), (None, 5.0, 2), ("b", None, 4)], "k string, v double, n long")
+    rows = df.select("k", "v", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    want = {r.k: r.q for r in exact_quantiles(rows, ["k"], "v", {"q": 0.9}).collect()}
+    assert {r.k: r.q for r in exact_quantiles(df, ["k"], "v", {"q": 0.9}, weight="n").collect()} == want
+    assert want == pytest.approx({"a": 6.6, None: 5.0})
 
 
 def test_day_counts_truncate_and_floor(spark):

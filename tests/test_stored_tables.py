@@ -33,13 +33,16 @@ def test_upsert_stops_when_stored_rows_cannot_be_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"], schema, buckets=2)
     table.upsert(spark.createDataFrame([(k, "old") for k in range(6)], schema), keep_new)
     before = rows_of_spark(table.read())
-    for part in Path(table.commit_log).glob("part-*"):
+    intact = {part: part.read_bytes() for part in Path(table.commit_log).glob("part-*")}
+    for part in intact:
         part.write_bytes(b"damaged for this test")
     for crc in Path(table.commit_log).glob(".part-*"):
         crc.rename(crc.with_name("_" + crc.name))
     with pytest.raises(Exception):
         table.upsert(spark.createDataFrame([(1, "new")], schema), keep_new)
-    assert len(before) == 6
+    for part, data in intact.items():
+        part.write_bytes(data)
+    assert len(before) == 6 and rows_of_spark(table.read()) == before
 
 
 @pytest.mark.parametrize("job", ["stream_daily_sales", "stream_latest_reviews", "stream_late_delivery_alerts", "upsert_fct_orders"])
@@ -59,6 +62,7 @@ def test_streams_fail_without_their_table(spark, tmp_path):
 def test_marts_follow_replaced_raw_tables(spark, sf_small, tmp_path):
     raw = tmp_path / "raw"
     shutil.copytree(sf_small, raw, ignore=lambda _, names: [n for n in names if n.startswith(("documents", "pages", "embeddings", "events", "lineitem"))])
+    raw.chmod(0o755)  # the test tables may be read-only
     jobs.refresh_analytics_marts(spark, str(raw))
     orders = spark.read.parquet(f"{sf_small}/order_headers.parquet")
     (raw / "order_headers.parquet").rename(raw / "old_orders")
