@@ -24,6 +24,7 @@ from emporium.plans.warehouse import build, load
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
 from emporium.session import checkpointed, shared_dir
 from emporium.sources import extracts
+from emporium.sources.changes import ChangeTable
 from emporium.sources.keyed import KeyedTable
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import RAW_TABLES
@@ -424,8 +425,9 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams ------------------------------------------------------------------------------------
 
 def _arriving(data_dir: str, table: str) -> str:
-    """A raw table as a stream source, be it one file or a folder of part files."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+    """A raw table as a stream source, be it one file or a folder of part files. A stream needs a
+    folder or a pattern; this one matches the table's own name only."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,10 +449,10 @@ def stream_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    area = _area(spark, data_dir, "upsert_fct_orders")
-    fact = streams.IncrementalOrderFact(spark, f"{area}/state", _raw(spark, data_dir).customers)
-    return streams.upsert_fct_orders(spark, _arriving(data_dir, "order_headers"), _arriving(data_dir, "order_items"), fact,
-                                     f"{area}/checkpoint")
+    area = _area(spark, data_dir, "order_fact_stream")
+    fact = ChangeTable(spark, f"{area}/fact", ["order_id"], streams.FACT_SCHEMA)
+    return streams.upsert_fct_orders(spark, _arriving(data_dir, "order_headers"), _arriving(data_dir, "order_items"),
+                                     _raw(spark, data_dir).customers, fact, f"{area}/checkpoint")
 
 
 # Learned models -----------------------------------------------------------------------------

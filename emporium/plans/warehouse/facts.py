@@ -23,12 +23,16 @@ def order_metrics(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFram
         money_sum_or_zero("price").alias("order_value"),
         money_sum_or_zero("freight_value").alias("freight_value"),
         F.count(F.lit(1)).alias("item_count"))
-    joined = stg_orders.join(items, "order_id", "left")
+    return delivery_metrics(stg_orders.join(items, "order_id", "left"))
+
+
+def delivery_metrics(orders: DataFrame) -> DataFrame:
+    """Staged orders that carry their item totals (null without items), with delivery metrics."""
     delivered, estimate = F.col("delivered_to_customer_at"), F.col("estimated_delivery_at")
-    return joined.select(
+    return orders.select(
         "order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
-        F.coalesce(F.col("order_value"), F.lit(0.0)).alias("order_value"),
-        F.coalesce(F.col("freight_value"), F.lit(0.0)).alias("freight_value"),
+        F.coalesce(F.col("order_value"), F.lit(0)).cast("double").alias("order_value"),
+        F.coalesce(F.col("freight_value"), F.lit(0)).cast("double").alias("freight_value"),
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
         elapsed_days(delivered, "purchased_at").alias("days_to_deliver"),
         elapsed_days(delivered, estimate).alias("days_late"),

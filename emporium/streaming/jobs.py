@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from emporium.functions.numeric import MONEY
+from emporium.functions.numeric import MONEY, money
 from emporium.functions.timestamps import elapsed_days, parse_strict
 from emporium.operators.dedup import keep_first
 from emporium.plans.marts.common import NOT_SALES
 from emporium.plans.warehouse import staging
-from emporium.plans.warehouse.facts import fct_orders as order_fact
+from emporium.plans.warehouse.facts import delivery_metrics
 from emporium.plans.warehouse.staging import review_latest_order
-from emporium.sources.keyed import KeyedTable, key_bucket
+from emporium.sources.changes import ChangeTable
+from emporium.sources.keyed import KeyedTable
 from emporium.sources.schemas import RAW_SCHEMAS
-from emporium.sources.tables import TableStore, read_or_empty
+from emporium.sources.tables import TableStore
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -131,74 +132,48 @@ def stream_late_delivery_alerts(spark: SparkSession, orders_path: str, alerts_pa
 
 # Incremental order fact ---------------------------------------------------------------------
 
-FACT_COLUMNS = ("order_id", "customer_unique_id", "order_status", "order_value", "freight_value", "item_count",
-                "days_to_deliver", "days_late", "is_late", "order_date")
+FACT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in (
+        ("order_id", "string"), ("customer_unique_id", "string"), ("order_status", "string"),
+        ("order_value", "double"), ("freight_value", "double"), ("item_count", "long"),
+        ("days_to_deliver", "integer"), ("days_late", "integer"), ("is_late", "boolean"), ("order_date", "date"))]})
 
 
-class IncrementalOrderFact:
-    """The order fact kept current from arriving order and item rows.
+def running_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order the order's own row and the exact sums over its items, from arriving rows of both kinds.
 
-    Arriving rows are first written to an order log and an item log, partitioned by the hash
-    bucket of their order id and by batch; a replayed batch overwrites its own partitions, so a
-    replay adds nothing. Then the fact rows of every order the batch touched are recomputed from
-    the log partitions of the touched buckets only, and upserted by order id. A recomputation
-    reads all items of the order, so items that arrived before their order are counted once the
-    order arrives, and nothing is counted twice.
+    On streams Spark keeps one row of sums per order as state, and each batch gives only the orders it
+    touched, with their totals so far: earlier items are never read again. Items may arrive before their
+    order; there is no deadline for either. An order without its own row yet has a null ``o``.
     """
-
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.customers = customers
-        self.buckets = buckets
-        schema = StructType.fromJson({"type": "struct", "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in (
-                ("order_id", "string"), ("customer_unique_id", "string"), ("order_status", "string"),
-                ("order_value", "double"), ("freight_value", "double"), ("item_count", "long"),
-                ("days_to_deliver", "integer"), ("days_late", "integer"), ("is_late", "boolean"), ("order_date", "date"))]})
-        self.fact = KeyedTable(spark, f"{self.root}/fact", ["order_id"], schema, buckets)
-
-    def _log(self, name: str) -> str:
-        return f"{self.root}/{name}_log"
-
-    def _read_log(self, name: str, buckets: list[int]) -> DataFrame:
-        schema = RAW_SCHEMAS["order_headers" if name == "orders" else "order_items"]
-        layout = StructType([*schema.fields, StructField("bucket", IntegerType()), StructField("batch", LongType())])
-        log = read_or_empty(self.spark, self._log(name), layout)
-        # Filters on the partition columns prune the log to the touched buckets.
-        return log.where(F.col("bucket").isin(*buckets)).select(*schema.fieldNames())
-
-    def apply(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("bucket", key_bucket(["order_id"], self.buckets)).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(self._log(name)))
-        written = self.spark.read.parquet(self._log(name)).where(F.col("batch") == batch_id)
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        buckets = sorted(r[0] for r in written.select("bucket").distinct().collect())
-        if not buckets:
-            return
-        touched = written.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        orders = self._read_log("orders", buckets).join(touched, "order_id", "left_semi")
-        items = self._read_log("items", buckets).join(touched, "order_id", "left_semi")
-        customers = self.customers.join(orders.select("customer_id"), "customer_id", "left_semi")
-        rows = order_fact(staging.stg_orders(orders), staging.stg_order_items(items),
-                          staging.stg_customers(customers)).select(*FACT_COLUMNS)
-
-        def replace_touched(old: DataFrame, new: DataFrame) -> DataFrame:
-            # Recomputed rows replace stored ones; each is computed from all items of its order.
-            return old.join(new.select("order_id"), "order_id", "left_anti").unionByName(new)
-
-        self.fact.upsert(rows, replace_touched)
-
-    def read(self) -> DataFrame:
-        return self.fact.read()
-
-
-def upsert_fct_orders(spark: SparkSession, orders_path: str, items_path: str, fact: IncrementalOrderFact,
+    staged = staging.stg_orders(orders)
+    order = F.struct(*[F.col(c) for c in staged.columns])
+    kind = staged.select(order.alias("o")).schema["o"].dataType
+    nothing = F.lit(None).cast(MONEY)
+    arrivals = staged.select("order_id", order.alias("o"), nothing.alias("value"), nothing.alias("freight"), F.lit(0).alias("items")).unionByName(
+        items.select("order_id", F.lit(None).cast(kind).alias("o"), money("price").alias("value"),
+                     money("freight_value").alias("freight"), F.lit(1).alias("items")))
+    return arrivals.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("o").alias("o"), F.sum("value").alias("order_value"), F.sum("freight").alias("freight_value"),
+        F.sum("items").alias("item_count"))
+
+
+def upsert_fct_orders(spark: SparkSession, orders_path: str, items_path: str, customers: DataFrame, fact: ChangeTable,
                       checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Merge arriving orders and items into the stored order fact, one stream after the other."""
-    for name, path, schema in (("orders", orders_path, RAW_SCHEMAS["order_headers"]),
-                               ("items", items_path, RAW_SCHEMAS["order_items"])):
-        stream = read_stream(spark, path, schema, files_per_batch)
-        run_available(stream.writeStream.foreachBatch(lambda b, i, n=name: fact.apply(n, b, i)), f"{checkpoint}/{name}")
+    """Keep the order fact current from arriving orders and items: each batch adds the fact rows of the
+    orders it touched. A batch repeated after a stop finds the same state and writes the same rows.
+
+    The state grows with the number of orders. On a cluster keep it on disk with Spark's RocksDB store
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    orders = read_stream(spark, orders_path, RAW_SCHEMAS["order_headers"], files_per_batch)
+    items = read_stream(spark, items_path, RAW_SCHEMAS["order_items"], files_per_batch)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where(F.col("o").isNotNull()).select("o.*", "order_value", "freight_value", "item_count")
+        people = customers.select("customer_id", "customer_unique_id")
+        fact.append(delivery_metrics(known).join(people, "customer_id", "left"), batch_id)
+
+    run_available(running_orders(orders, items).writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    fact.merge()
     return fact.read()
