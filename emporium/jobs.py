@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators.counting import first_and_last
-from emporium.plans.analytics import geography, orders
+from emporium.plans.analytics import geography, history, orders
 from emporium.plans.approx import estimates
 from emporium.plans.learning import models
-from emporium.plans.marts import categories, delivery, growth, retention, sellers
+from emporium.plans.marts import categories, dashboard, delivery, growth, retention, sellers
 from emporium.plans.marts import refresh
 from emporium.plans.profiling import profile, report
 from emporium.plans.quality import checks, suite
@@ -496,3 +496,19 @@ def seller_shipping_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_response_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     return geography.review_response_by_state(wh.order_metrics, wh.fct_reviews, wh.stg_customers)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return history.customer_address_history(wh.stg_orders, wh.stg_customers)
+
+
+def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.open_orders_daily(spark, warehouse(spark, data_dir).stg_orders)
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the flat table of sold items as CSV; each run replaces the extract of the last one."""
+    wh = warehouse(spark, data_dir)
+    items = dashboard.dashboard_items(wh.fct_orders, wh.fct_order_items, wh.fct_reviews, wh.stg_customers, wh.stg_sellers, wh.dim_products)
+    return dashboard.publish_dashboard_extract(items, TableStore(spark, _area(spark, data_dir, "exports")))

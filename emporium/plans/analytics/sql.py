@@ -103,3 +103,27 @@ SELECT customer_state, count(*) AS reviews, avg(review_score) AS mean_score,
        quantile_cont(response_days, 0.5) AS median_response_days, avg(response_days) AS mean_response_days
 FROM r GROUP BY customer_state
 """
+
+CUSTOMER_ADDRESS_HISTORY_SQL = f"""
+WITH o AS (SELECT c.*, o.order_id, o.purchased_at FROM ({wh.STG_ORDERS_SQL}) o JOIN customers c ON c.customer_id = o.customer_id
+           WHERE c.customer_unique_id IS NOT NULL AND o.purchased_at IS NOT NULL),
+marked AS (SELECT *, row_number() OVER w = 1 OR customer_zip_code_prefix IS DISTINCT FROM lag(customer_zip_code_prefix) OVER w AS moved
+           FROM o WINDOW w AS (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id COLLATE "binary")),
+numbered AS (SELECT *, count(*) FILTER (WHERE moved) OVER (
+               PARTITION BY customer_unique_id ORDER BY purchased_at, order_id COLLATE "binary" ROWS UNBOUNDED PRECEDING) AS period
+             FROM marked),
+counted AS (SELECT *, count(*) OVER (PARTITION BY customer_unique_id, period) AS orders FROM numbered)
+SELECT customer_unique_id, period::INTEGER AS period, customer_zip_code_prefix, customer_city, customer_state,
+       purchased_at AS valid_from, lead(purchased_at) OVER (PARTITION BY customer_unique_id ORDER BY period) AS valid_to, orders
+FROM counted WHERE moved
+"""
+
+OPEN_ORDERS_DAILY_SQL = f"""
+WITH o AS (SELECT * FROM ({wh.STG_ORDERS_SQL}) s WHERE purchased_at IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+           AND NOT (order_status = 'delivered' AND delivered_to_customer_at IS NULL)),
+days AS (SELECT d::DATE AS date, d + INTERVAL 1 DAY AS midnight FROM range(DATE '2017-01-01', DATE '2018-09-01', INTERVAL 1 DAY) t(d))
+SELECT date, count(order_id) AS open_orders, count(order_id) FILTER (WHERE delivered_to_carrier_at < midnight) AS in_transit,
+       count(order_id) FILTER (WHERE estimated_delivery_at < midnight) AS overdue
+FROM days LEFT JOIN o ON purchased_at < midnight AND (delivered_to_customer_at IS NULL OR delivered_to_customer_at >= midnight)
+GROUP BY date
+"""

@@ -217,3 +217,15 @@ _MART_SQL = {
 
 REFRESH_ANALYTICS_MARTS_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql}) m) AS rows" for name, sql in _MART_SQL.items())
+
+DASHBOARD_EXTRACT_SQL = BASE + """
+SELECT i.order_id, i.order_item_id, s.order_date, s.order_status, s.customer_unique_id, c.customer_state, i.seller_id,
+       se.seller_state, i.product_id, p.category AS product_category_name_en, i.price, i.freight_value, s.days_to_deliver,
+       s.is_late, r.order_score
+FROM fct_order_items i JOIN sales s ON i.order_id = s.order_id
+LEFT JOIN customers c ON c.customer_id = s.customer_id
+LEFT JOIN sellers se ON se.seller_id = i.seller_id
+LEFT JOIN (SELECT product_id, min(product_category_name_en COLLATE "binary") AS category FROM dim_products GROUP BY 1) p
+  ON p.product_id = i.product_id
+LEFT JOIN scores r ON r.order_id = i.order_id
+"""

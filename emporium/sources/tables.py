@@ -13,7 +13,7 @@ import threading
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -24,6 +24,9 @@ COMMIT_SCHEMA = StructType([
     StructField("rows", LongType(), False),
 ])
 
+# Blanks at either end of a text stay, and quotes inside one are doubled.
+CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet dataset at ``path``, or no rows if nothing was written there yet. Any other
@@ -68,10 +71,28 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
+        self._commit(name, version, path, rows)
+        return rows
+
+    def _commit(self, name: str, version: str, path: str, rows: int) -> None:
         entry = self.spark.createDataFrame([(name, version, path, rows)], COMMIT_SCHEMA)
         with self._commit_lock:
             entry.coalesce(1).write.mode("append").parquet(self.commit_log)
-        return rows
+
+    def publish_csv(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` for other tools as the new version of ``name``: a folder of CSV files, each with a
+        header, nulls as empty cells. Returns the folder. Tools without access to the commit log take
+        the last folder ``<name>/version=...`` by name that holds a ``_SUCCESS`` file."""
+        version = next_version(self._log().where(F.col("table_name") == name))
+        path = f"{self.root}/{name}/version={version}"
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.options(**CSV_FORMAT).csv(path)
+        self._commit(name, version, path, seen.get["rows"])
+        return path
+
+    def read_csv(self, name: str, schema: StructType) -> DataFrame:
+        """The newest published CSV version of ``name``, whose texts may hold line breaks: one task per file."""
+        return self.spark.read.schema(schema).options(**CSV_FORMAT, multiLine="true").csv(self._existing(name)["path"])
 
     def current(self, name: str) -> dict | None:
         """The newest committed version of ``name``: its version, path and rows, or None."""
@@ -84,11 +105,14 @@ class TableStore:
         latest = self._log().groupBy("table_name").agg(F.max(F.struct("version", "path", "rows")).alias("v"))
         return {r.table_name: {"table_name": r.table_name, **r.v.asDict()} for r in latest.collect()}
 
-    def read(self, name: str) -> DataFrame:
+    def _existing(self, name: str) -> dict:
         entry = self.current(name)
         if entry is None:
             raise KeyError(f"no committed version of table {name} under {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        return entry
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._existing(name)["path"])
 
     def has(self, name: str) -> bool:
         return self.current(name) is not None

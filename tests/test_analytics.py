@@ -19,6 +19,8 @@ QUERIES = {
     "payment_installment_value": sql.PAYMENT_INSTALLMENT_VALUE_SQL,
     "seller_shipping_sla": sql.SELLER_SHIPPING_SLA_SQL,
     "review_response_by_state": sql.REVIEW_RESPONSE_BY_STATE_SQL,
+    "customer_address_history": sql.CUSTOMER_ADDRESS_HISTORY_SQL,
+    "open_orders_daily": sql.OPEN_ORDERS_DAILY_SQL,
 }
 
 

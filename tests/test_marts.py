@@ -25,6 +25,7 @@ QUERIES = {
     "dim_sellers_enriched": sql.DIM_SELLERS_ENRICHED_SQL,
     "seller_monthly_rank": sql.SELLER_MONTHLY_RANK_SQL,
     "mart_category_perf": sql.MART_CATEGORY_PERF_SQL,
+    "dashboard_extract": sql.DASHBOARD_EXTRACT_SQL,
     "top_products_per_category": sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
 }
 

@@ -14,7 +14,7 @@ from emporium.functions.geo import COUNTRY_BOX
 from emporium.functions.numeric import safe_ratio
 from emporium.functions.timestamps import elapsed_days, elapsed_days_floor, parse_lenient, parse_strict
 from emporium.operators.counting import first_and_last, orphan_keys, value_counts
-from emporium.operators.dedup import keep_first, surplus_rows
+from emporium.operators.dedup import keep_first, surplus_rows, surplus_rows_table
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.quantiles import FINE_BUCKETS_PER_OCTAVE, exact_quantile_of_columns, exact_quantiles, order_bucket
 from emporium.operators.ranking import rank_descending
@@ -104,6 +104,14 @@ def test_orphans_ignore_null_keys(spark):
     assert orphans.count() == 2 and orphans.distinct().count() == 1
 
 
+def test_surplus_rows_compare_nulls_and_zeros(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), (None, None, None), (None, None, None), ("", "a", float("nan")), ("", "a", float("nan"))]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert df.agg(surplus_rows(df, df.columns)).first()[0] == 3 == surplus_rows_table(df, df.columns).first()[0]
+    assert df.agg(surplus_rows(df, ["x"])).first()[0] == 4
+    assert df.limit(0).agg(surplus_rows(df, df.columns)).first()[0] == 0
+
+
 def test_histogram_closes_last_bin(spark):
     df = spark.createDataFrame([(0.0,), (10.0,)], "v double")
     assert [r["count"] for r in equal_width_histogram(spark, df, "v", 5).orderBy("bin").collect()] == [1, 0, 0, 0, 1]
