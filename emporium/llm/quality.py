@@ -138,7 +138,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
                 ["quality", "index", "values"],
             )
 
-    table = texts.mapInArrow(features, "quality int, index binary, values binary").toArrow().to_pylist()
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _train([row for batch in batches for row in batch.to_pylist()])
+        if model is not None:
+            found = [[model.weights.tobytes()], [model.slope], [model.offset]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["weights", "slope", "offset"])
+
+    # One task trains on the bounded sample, so its memory is an executor's and is free again afterwards.
+    sample = texts.mapInArrow(features, "quality int, index binary, values binary").repartition(1)
+    models = sample.mapInArrow(train, "weights binary, slope double, offset double").collect()
+    return QualityModel(np.frombuffer(models[0]["weights"], np.float32), models[0]["slope"], models[0]["offset"]) if models else None
+
+
+def _train(table: list[dict]) -> QualityModel | None:
+    """Fit on rows of quality, index and values; every fifth only calibrates."""
     table.sort(key=lambda row: (row["index"], row["values"], row["quality"]))
     labels_found = np.array([row["quality"] > 0 for row in table], bool)
     held_out = np.arange(len(table)) % 5 == 0
@@ -153,7 +166,6 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return labels_found[part], rows_of, np.concatenate(index).astype(np.int64), values
 
     training, (truth, rows_held, index, values) = columns(~held_out), columns(held_out)
-    del table
     weights = _fit(*training)
     raw = np.bincount(rows_held, values * weights[index], minlength=len(truth))
     slope, offset = _calibrate(raw, truth)
