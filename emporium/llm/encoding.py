@@ -1,9 +1,9 @@
 """Token ids of whole texts through the tokenizers library, with each distinct word encoded once.
 
-The split patterns of the supported tokenizers start a new part at every space that a non-space
-follows, and no token crosses parts. Texts are therefore cut there, and the library encodes each
-new piece once per worker process instead of once per occurrence; the ids are those of the whole
-text.
+The split patterns of the supported tokenizers start a new part at every space or line break that a
+non-space follows, and at a comma or full stop after a letter. No token crosses parts. Texts are
+therefore cut there, and the library encodes each new piece once per worker process instead of once
+per occurrence; the ids are those of the whole text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 
 _CUT = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|$)")
-_MARK = "\x01"
+_ODD_BREAK = re.compile(r"[ \n](?:\s|$)")
 
 
 def pieces(text: str) -> list[str]:
@@ -27,10 +27,11 @@ def pieces(text: str) -> list[str]:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    `cache_size` bounds the pieces remembered; beyond it the memory is emptied and filled anew.
+    About `cache_size` pieces are remembered at most, in two halves: when the newer one is full it
+    becomes the older one, whose pieces are forgotten unless a text needs them again meanwhile.
     """
 
-    def __init__(self, path: str, cache_size: int = 500_000):
+    def __init__(self, path: str, cache_size: int = 1_400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -39,55 +40,82 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.keeps_space = bool(len(self._ids([" a  b"])[0]) > len(self._ids(["a b"])[0]))
+        self.folds_case = self._ids(["The DOG"])[0].tolist() == self._ids(["the dog"])[0].tolist()
+        #: Whether an id begins a word, or ends one if the tokenizer drops spaces.
         vocabulary = self.tokenizer.get_vocab()
-        #: Whether an id begins with a space; a tokenizer that drops spaces has no such ids.
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.keeps_space = bool(len(self._ids(" a  b")) > len(self._ids("a b")))
-        self.mark = self._ids(_MARK)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new pieces in one text and cut its ids at the pieces' borders."""
-        plain = [piece for piece in new if piece and _MARK not in piece]
-        if self.keeps_space:
-            ids = self._ids("".join([" " + piece for piece in plain]))
-            starts = np.flatnonzero(self.spaced[ids])
-            ends = np.append(starts[1:], len(ids))
-        else:
-            ids = self._ids("".join([f"{piece} {_MARK} " for piece in plain]))
-            ends = np.flatnonzero(ids == self.mark[0])
-            starts = np.append(0, ends[:-1] + 1)
-        if len(starts) == len(plain):
-            data = ids.tobytes()
-            for piece, start, end in zip(plain, (starts * 4).tolist(), (ends * 4).tolist()):
-                self.known[piece] = data[start:end]
+        self.border = np.zeros(max(vocabulary.values()) + 1, bool)
+        border = [i for token, i in vocabulary.items() if (token[:1] in "ĠĊ" if self.keeps_space else token.endswith("</w>"))]
+        self.border[border] = True
+        self.marks = {mark: ids.tobytes() for mark, ids in zip(",.", self._ids([",", "."]))}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text cut at spaces, which are left out, and before line breaks. If the tokenizer drops all
+        space, line breaks are left out too."""
+        if not self.keeps_space:
+            # The tokenizer lower-cases too; doing it here for plain text makes fewer different pieces.
+            return (text.lower() if self.folds_case and text.isascii() else text).replace("\n", " ").split(" ")
+        return _CUT.split(text) if _ODD_BREAK.search(text) else text.replace("\n", " \n").split(" ")
+
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
+        """Encode new pieces: plain words in one text, whose ids are cut at the words' borders, and the
+        others one by one."""
         lead = " " if self.keeps_space else ""
-        for piece in new:
-            if piece not in self.known:
-                self.known[piece] = self._ids(lead + piece).tobytes()
+        spaced = [piece if piece[:1] == "\n" else lead + piece for piece in new]
+        words = [k for k, piece in enumerate(new) if piece.removeprefix("\n").isalpha()]
+        learned = {}
+        if words:
+            ids = self._ids([("" if self.keeps_space else " ").join([spaced[k] for k in words])])[0]
+            borders = np.flatnonzero(self.border[ids])
+            if len(borders) == len(words):
+                starts = borders if self.keeps_space else np.append(0, borders[:-1] + 1)
+                ends = np.append(starts[1:], len(ids))
+                data = ids.tobytes()
+                for k, start, end in zip(words, (starts * 4).tolist(), (ends * 4).tolist()):
+                    learned[new[k]] = data[start:end]
+        rest = [k for k, piece in enumerate(new) if piece not in learned]
+        return learned | {new[k]: ids.tobytes() for k, ids in zip(rest, self._ids([spaced[k] for k in rest]))}
+
+    def _recall(self, missing: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that are not among those used lately, which they join."""
+        older, marks = self.older, self.marks
+        found = {piece: older[piece] for piece in missing if piece in older}
+        # A Latin word with a comma or full stop behind it has the ids of both.
+        marked = {piece for piece in missing if piece[-1:] in marks and piece[-2:-1].isalpha() and piece[-2] < "\u0130"}
+        marked.difference_update(found)
+        new = {piece[:-1] if piece in marked else piece for piece in missing}.difference(found)
+        for piece in list(new):
+            ids = self.known.get(piece) or older.get(piece)
+            if ids is not None:
+                found[piece] = ids
+                new.remove(piece)
+        if new:
+            found |= self._learn(list(new))
+        for piece in marked:
+            found[piece] = found[piece[:-1]] + marks[piece[-1]]
+        if len(self.known) + len(found) > self.cache_size // 2:
+            self.older, self.known = self.known, {}
+        self.known |= found
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; null counts as the empty text."""
-        split = [pieces(text or "") for text in texts]
+        split = [self._pieces(text or "") for text in texts]
         rest = [parts[1:] if self.keeps_space else parts for parts in split]
-        known = self.known
-        needed = {piece for parts in rest for piece in parts}
-        new = [piece for piece in needed if piece not in known]
-        if len(known) + len(new) > self.cache_size:
-            known.clear()
-            new = list(needed)
-        if new:
-            self._learn(new)
+        found = [list(map(self.known.get, parts)) for parts in rest]
+        gaps = [k for k, ids in enumerate(found) if None in ids]
+        if gaps:
+            recalled = self._recall({piece for k in gaps for piece, ids in zip(rest[k], found[k]) if ids is None})
+            for k in gaps:
+                found[k] = [recalled[piece] if ids is None else ids for piece, ids in zip(rest[k], found[k])]
         if not self.keeps_space:
-            return [b"".join([known[piece] for piece in parts]) for parts in rest]
-        heads = self.tokenizer.encode_batch_fast([parts[0] for parts in split], add_special_tokens=False)
-        return [
-            np.array(head.ids, np.uint32).tobytes() + b"".join([known[piece] for piece in parts])
-            for head, parts in zip(heads, rest)
-        ]
+            return [b"".join(ids) for ids in found]
+        heads = self._ids([parts[0] for parts in split])
+        return [head.tobytes() + b"".join(ids) for head, ids in zip(heads, found)]
 
 
 @lru_cache(maxsize=1)
