@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, order_scores, sale_items, sales
+from emporium.session import checkpointed
 from emporium.sources.tables import TableStore
 
 
@@ -21,7 +22,8 @@ def dashboard_items(fct_orders: DataFrame, fct_order_items: DataFrame, fct_revie
               .join(order_scores(fct_reviews), "order_id", "left"))
     items = sale_items(orders, fct_order_items, ("order_date", "order_status", "customer_unique_id", "customer_state",
                                                  "days_to_deliver", "is_late", "order_score"))
-    categories = dim_products.groupBy("product_id").agg(F.min("product_category_name_en").alias("product_category_name_en"))
+    # Stored, so that the join stands by itself and Spark can split a product with very many items.
+    categories = checkpointed(dim_products.groupBy("product_id").agg(F.min("product_category_name_en").alias("product_category_name_en")))
     return (items.join(stg_sellers.select("seller_id", "seller_state"), "seller_id", "left")
             .join(categories, "product_id", "left")
             .select("order_id", "order_item_id", "order_date", "order_status", "customer_unique_id", "customer_state",
