@@ -1,6 +1,7 @@
 """Secret spans against a plain regular-expression version. All credentials here are made up."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,27 @@ def test_bare_value_of_two_owners_is_still_live(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     spans = [r["secrets"] for r in find_secrets(docs, "source", "doc_id").collect()]
     assert [[(s["kind"], s["owners"], s["copied"]) for s in found] for found in spans] == [[("bare", 2, False)]] * 2
+
+
+def test_bare_value_in_many_documents_is_marked_as_common(spark):
+    rows = [(k, "owner", f"bare Zx81kQ0pLm22vN7cB5t9 copy {k}") for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = find_secrets(docs, "source", "doc_id").withColumn("new", redact(F.col("text"), F.col("secrets"))).collect()
+    assert len(found) == 120
+    assert all([s["common"] for s in r["secrets"]] == [True] and r["new"] == r["text"] for r in found)
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    def text(matches):
+        return "".join(f"é token=made{k:06d}up " for k in range(matches))
+
+    def run(matches):
+        docs = spark.createDataFrame([(1, "owner", text(matches))], "doc_id long, source string, text string")
+        begun = time.monotonic()
+        row = find_secrets(docs, "source", "doc_id").withColumn("new", redact(F.col("text"), F.col("secrets"))).first()
+        assert row["new"] == "é [SECRET] " * matches
+        assert [(s["start"], 0, s["end"]) for s in row["secrets"]] == base_spans(text(matches))
+        return time.monotonic() - begun
+
+    run(100)
+    assert run(40_000) < 4 * run(20_000) + 2
