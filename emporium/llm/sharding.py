@@ -1,18 +1,21 @@
-"""Even shards that keep linked documents together.
-
-Documents that share a link value (for instance equal texts) form a group and want to be in one
-shard. Large groups are few: they are placed first, each whole into the fullest shard with room for
-it. Small groups follow in hash order, shard by shard; the few that would cross a shard's end are
-placed like large ones. Then documents without links fill the shards to counts that differ by one at
-most.
-
-A group is split only if no shard has room for all of it, and then over as few shards as hold it.
-Group sizes are summed up where they are; no task holds all groups or the rows of a large one.
+"""Even shards that keep linked documents together, by balanced label propagation.
+
+Documents that share a link value (for instance equal texts) are neighbours and want to be in one
+shard. Every document begins with a shard of its own choice, by hash, as its label. In each round, the
+documents of a group ask for the shard that most of their neighbours are labelled with and that has
+room for them all, and every shard takes in groups, the larger first, until its quota is full. The
+others ask again, until no shard has room for any group that is left. These are fewer than the shards;
+they are split over as few shards as hold them. Then documents without links fill the shards to counts
+that differ by one at most.
+
+Groups above an eighth of a shard are few. They are placed before all others, as they would find no
+room later. Group sizes are summed up where they are; no task holds all groups or the rows of a large one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +73,52 @@ def _gap(room: list[int], first: Column, end: Column) -> Column:
     return F.get(F.filter(F.array(*gaps), lambda gap: (gap["start"] <= first) & (end <= gap["end"])), F.lit(0))
 
 
+def _asked(room: list[int]) -> Column:
+    """The shard that a group asks for: of those with room for all its rows, the one that most of them
+    are labelled with, or else any, by hash; null if no shard has room."""
+    places = F.array(*[F.lit(free).cast("long") for free in room])
+    liked = F.filter("votes", lambda vote: F.get(places, vote["shard"]) >= F.col("rows"))
+    others = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), lambda shard: F.get(places, shard) >= F.col("rows"))
+    any_other = F.get(others, F.when(F.size(others) > 0, F.pmod("_link", F.size(others))).cast("int"))
+    return F.coalesce(F.get(liked, F.lit(0))["shard"], any_other)
+
+
+def _propagated(linked: DataFrame, groups: DataFrame, room: list[int]) -> tuple[list[DataFrame], DataFrame]:
+    """Move the rows of each of `groups` (_link, rows) to one shard, in rounds.
+
+    Returns what each round settled (_link, shard) and the groups that fit nowhere. `room` has the
+    free places of each shard and is brought up to date.
+    """
+    label = F.pmod(F.xxhash64("_row"), F.lit(len(room))).cast("int")
+    labels = linked.join(groups, "_link").groupBy("_link", "rows", label.alias("shard")).agg(F.count("*").alias("votes"))
+    vote = F.struct("votes", F.xxhash64("_link", "shard").alias("tie"), "shard")
+    # A group has one vote for each shard at most, however many rows it has.
+    waiting = checkpointed(labels.groupBy("_link", "rows").agg(F.sort_array(F.collect_list(vote), asc=False).alias("votes")))
+    settled = []
+    while True:
+        asking = waiting.withColumn("shard", _asked(room)).where("shard IS NOT NULL")
+        # Larger groups come first. Those of about one size are summed up in hash buckets of their own.
+        turn = ["shard", "_scale", "_bucket"]
+        asking = asking.withColumn("_scale", -F.floor(F.log2("rows"))).withColumn("_bucket", F.pmod(F.xxhash64("_link"), F.lit(_BUCKETS)))
+        sums = asking.groupBy(*turn).agg(F.sum("rows").alias("_sum"))
+        before = Window.partitionBy("shard").orderBy("_scale", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sums.select(*turn, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+        within = Window.partitionBy(*turn).orderBy(F.desc("rows"), "_link").rowsBetween(Window.unboundedPreceding, 0)
+        quota = F.get(F.array(*[F.lit(free).cast("long") for free in room]), F.col("shard"))
+        # The offsets are bounded: one row per shard, power of two and bucket.
+        taken = checkpointed(
+            asking.join(F.broadcast(offsets), turn).withColumn("_end", F.col("_offset") + F.sum("rows").over(within))
+            .where(F.col("_end") <= quota).select("_link", "shard", "rows")
+        )
+        moved = taken.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()
+        if not moved:
+            return settled, waiting.select("_link", "rows")
+        for row in moved:
+            room[row["shard"]] -= row["rows"]
+        settled.append(taken.select("_link", "shard"))
+        waiting = checkpointed(waiting.join(taken.select("_link"), "_link", "left_anti"))
+
+
 def _placed(linked: DataFrame, share: int, targets: list[int]) -> DataFrame:
     """The shard of every row of `linked` (_row, _link) that shares its link with another."""
     spark = linked.sparkSession
@@ -77,19 +126,9 @@ def _placed(linked: DataFrame, share: int, targets: list[int]) -> DataFrame:
     room = list(targets)
     large = F.col("rows") * _LARGE > share
     pieces = _packed([tuple(row) for row in groups.where(large).collect()], room)
-    # Small groups take the free places in hash order. Hash buckets are summed up on their own.
-    small = groups.where(~large).withColumn("_bucket", F.pmod("_link", F.lit(_BUCKETS)))
-    sums = small.groupBy("_bucket").agg(F.sum("rows").alias("rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy("_link").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.col("_offset") + F.coalesce(F.sum("rows").over(within), F.lit(0))
-    small = small.join(F.broadcast(offsets), "_bucket").select("_link", "rows", first.alias("_first"))
-    small = checkpointed(small.select("_link", "rows", _gap(room, F.col("_first"), F.col("_first") + F.col("rows"))["shard"].alias("shard")))
-    for row in small.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("rows").alias("rows")).collect():
-        room[row["shard"]] -= row["rows"]
-    # One group at most crosses the end of each shard.
-    pieces += _packed([(row["_link"], row["rows"]) for row in small.where("shard IS NULL").collect()], room)
+    settled, left = _propagated(linked, groups.where(~large), room)
+    # Each group that is left is larger than any free place, and all of them have room together.
+    pieces += _packed([tuple(row) for row in left.collect()], room)
 
     kind = "_link long, _first long, _end long, shard int"
     parts = Counter(piece[0] for piece in pieces)
@@ -98,18 +137,18 @@ def _placed(linked: DataFrame, share: int, targets: list[int]) -> DataFrame:
     # Every split fills a shard, so the numbered groups are no more than twice the shards.
     numbered = _numbered(linked.join(split.select("_link").distinct(), "_link", "left_semi"), "_link", "_row", "_number")
     in_parts = numbered.join(split, "_link").where("_first <= _number AND _number < _end")
-    one_by_one = F.broadcast(spark.createDataFrame([(link,) for link in parts], "_link long"))
-    in_order = linked.join(one_by_one, "_link", "left_anti").join(small.where("shard IS NOT NULL"), "_link")
-    found = [rows.select("_row", "shard") for rows in (linked.join(whole, "_link"), in_parts, in_order)]
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    found = linked.join(whole, "_link").select("_row", "shard").unionByName(in_parts.select("_row", "shard"))
+    if settled:
+        found = found.unionByName(linked.join(reduce(DataFrame.unionByName, settled), "_link").select("_row", "shard"))
+    return found
 
 
 def balanced_shards(docs: DataFrame, link: str, shards: int) -> DataFrame:
     """All columns of `docs` with shard (from 0) and slot (the row's place there, without gaps).
 
     Row counts of shards differ by one at most. Rows with the same non-null `link` value share a
-    shard where the equal share allows it: at most one small group for each shard is split. `docs` should be narrow: it is written once and then
-    shuffled. An empty table gives an empty one; repeated rows are placed one by one. Columns named
+    shard where the equal share allows it: fewer small groups than shards are split. `docs` should be
+    narrow: it is written once and then shuffled. An empty table gives an empty one; repeated rows are placed one by one. Columns named
     shard or slot are replaced.
     """
     rows = stored(docs.drop("shard", "slot", "_row").withColumn("_row", F.monotonically_increasing_id()), "shard-rows")

@@ -1,6 +1,8 @@
 """Balanced shards: even counts, gapless slots, and linked rows together where they fit."""
 
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -62,3 +64,40 @@ def test_small_groups_are_split_at_shard_ends_only(spark, single):
     rows = place(spark, [f"g{k // 3}" for k in range(1599)] + [None] * single, 16)
     split = sum(len(shards) > 1 for shards in shards_of(rows).values())
     assert split <= (0 if single else 16)
+
+
+def fewest_cut_links(groups, places):
+    """The least number of row pairs of one group in different shards, over all ways to fill the places."""
+
+    @cache
+    def best(k, room):
+        if k == len(groups):
+            return 0
+        found = []
+        for chosen in combinations_with_replacement(range(len(room)), groups[k]):
+            taken = Counter(chosen)
+            left = tuple(free - taken[s] for s, free in enumerate(room))
+            if min(left) >= 0:
+                together = sum(n * (n - 1) // 2 for n in taken.values())
+                found.append(groups[k] * (groups[k] - 1) // 2 - together + best(k + 1, left))
+        return min(found)
+
+    return best(0, tuple(places))
+
+
+@pytest.mark.parametrize("groups, single", [
+    ([5, 4, 3, 3, 2, 2], 2), ([4, 4, 4, 3, 3, 3], 0), ([8, 2, 2, 2], 1), ([2] * 9, 0), ([3] * 5, 6), ([12, 3], 3),
+])
+def test_no_more_links_are_cut_than_must_be(spark, groups, single):
+    links = [f"g{k}" for k, size in enumerate(groups) for _ in range(size)] + [None] * single
+    places = [len(links) // 3 + (s < len(links) % 3) for s in range(3)]
+    pieces = Counter((r["link"], r["shard"]) for r in place(spark, links, 3) if r["link"])
+    together = sum(n * (n - 1) // 2 for n in pieces.values())
+    assert sum(n * (n - 1) // 2 for n in groups) - together == fewest_cut_links(groups, places)
+
+
+def test_small_groups_propagate_until_none_fits(spark):
+    sizes = [2 + k % 7 for k in range(400)]
+    links = [f"g{k}" for k, size in enumerate(sizes) for _ in range(size)]
+    split = sum(len(shards) > 1 for shards in shards_of(place(spark, links, 8)).values())
+    assert split < 8
