@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators.counting import first_and_last
-from emporium.plans.analytics import geography, history, orders
+from emporium.plans.analytics import experience, geography, history, orders
 from emporium.plans.approx import estimates
 from emporium.plans.learning import models
 from emporium.plans.marts import categories, dashboard, delivery, growth, retention, sellers
@@ -129,6 +129,10 @@ def check_delivered_has_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_delivered_has_date(_raw(spark, data_dir).orders)
 
 
+def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_order_timeline(_raw(spark, data_dir).orders)
+
+
 def check_negative_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_negative_payments(_raw(spark, data_dir).payments)
 
@@ -507,6 +511,21 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.open_orders_daily(spark, warehouse(spark, data_dir).stg_orders)
 
 
+def seller_record_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return experience.seller_record_at_purchase(wh.stg_orders, wh.stg_order_items, _raw(spark, data_dir).reviews)
+
+
+def delivery_promise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return experience.delivery_promise_by_route(wh.order_metrics, wh.stg_order_items, wh.stg_customers, wh.stg_sellers)
+
+
+def retention_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return experience.retention_by_first_delivery(wh.fct_orders, wh.fct_reviews)
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat table of sold items as CSV; each run replaces the extract of the last one."""
     wh = warehouse(spark, data_dir)

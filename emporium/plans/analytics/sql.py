@@ -127,3 +127,50 @@ SELECT date, count(order_id) AS open_orders, count(order_id) FILTER (WHERE deliv
 FROM days LEFT JOIN o ON purchased_at < midnight AND (delivered_to_customer_at IS NULL OR delivered_to_customer_at >= midnight)
 GROUP BY date
 """
+
+SELLER_RECORD_AT_PURCHASE_SQL = f"""
+WITH reviews AS (SELECT order_id, review_score, try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') AS answered_at FROM order_reviews),
+first_answers AS (SELECT * FROM reviews WHERE answered_at IS NOT NULL AND review_score IS NOT NULL
+                  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY answered_at, review_score) = 1),
+parts AS (SELECT i.seller_id, o.*, r.answered_at, r.review_score
+          FROM (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL) i
+          JOIN ({wh.STG_ORDERS_SQL}) o ON o.order_id = i.order_id AND o.purchased_at IS NOT NULL
+          LEFT JOIN first_answers r ON r.order_id = i.order_id)
+SELECT p.order_id, p.seller_id, count(e.order_id) AS prior_orders,
+       count(*) FILTER (WHERE e.delivered_to_customer_at < p.purchased_at) AS prior_deliveries,
+       count(*) FILTER (WHERE e.delivered_to_customer_at < p.purchased_at AND e.delivered_to_customer_at > e.estimated_delivery_at) * 100.0::DOUBLE
+           / nullif(count(*) FILTER (WHERE e.delivered_to_customer_at < p.purchased_at AND e.estimated_delivery_at IS NOT NULL), 0) AS prior_late_pct,
+       count(*) FILTER (WHERE e.answered_at < p.purchased_at) AS prior_scores,
+       avg(e.review_score) FILTER (WHERE e.answered_at < p.purchased_at) AS prior_mean_score
+FROM parts p LEFT JOIN parts e ON e.seller_id = p.seller_id AND e.purchased_at < p.purchased_at
+GROUP BY 1, 2
+"""
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = BASE + """,
+trips AS (SELECT DISTINCT se.seller_state, c.customer_state, s.order_id, s.is_late,
+                 (epoch(s.estimated_delivery_at) - epoch(s.purchased_at)) / 86400.0::DOUBLE AS promised,
+                 (epoch(s.delivered_to_customer_at) - epoch(s.purchased_at)) / 86400.0::DOUBLE AS actual
+          FROM sales s JOIN fct_order_items i ON i.order_id = s.order_id
+          LEFT JOIN sellers se ON se.seller_id = i.seller_id LEFT JOIN customers c ON c.customer_id = s.customer_id
+          WHERE s.delivered_to_customer_at IS NOT NULL AND s.estimated_delivery_at IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS deliveries, median(promised) AS median_promised_days,
+       median(actual) AS median_actual_days, count(*) FILTER (WHERE is_late) * 100.0::DOUBLE / count(*) AS late_pct,
+       list_sort(list(ceil(actual)::INTEGER))[count(*) - count(*) // 20] AS safe_promise_days
+FROM trips GROUP BY 1, 2
+"""
+
+RETENTION_BY_FIRST_DELIVERY_SQL = BASE + """,
+known AS (SELECT * FROM all_sales WHERE customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL),
+firsts AS (SELECT * FROM known QUALIFY row_number() OVER (
+             PARTITION BY customer_unique_id ORDER BY purchased_at, order_id COLLATE "binary") = 1),
+buyers AS (SELECT CASE WHEN f.is_late IS NULL THEN 'unknown' WHEN NOT f.is_late THEN 'on_time'
+                       WHEN f.days_late <= 3 THEN 'late_0_3' WHEN f.days_late <= 7 THEN 'late_4_7' ELSE 'late_8_plus' END AS band,
+                  c.order_score <= 2 AS low_score,
+                  EXISTS (SELECT 1 FROM known k WHERE k.customer_unique_id = f.customer_unique_id
+                          AND k.order_date - f.order_date BETWEEN 1 AND 180) AS returned
+           FROM firsts f LEFT JOIN scores c ON c.order_id = f.order_id
+           WHERE f.order_date BETWEEN DATE '2017-01-01' AND DATE '2018-08-31' - 180)
+SELECT band, low_score, count(*) AS buyers, count(*) FILTER (WHERE returned) AS returned,
+       count(*) FILTER (WHERE returned) * 100.0::DOUBLE / count(*) AS return_pct
+FROM buyers GROUP BY 1, 2
+"""

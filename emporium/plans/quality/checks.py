@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -105,3 +106,22 @@ def check_negative_payments(order_payments: DataFrame) -> DataFrame:
     """Raw payment lines below 0, which staging drops; NaN and null are not below 0."""
     return order_payments.where(F.col("payment_value") < 0).select(
         "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
+
+
+ORDER_STAGES = {
+    "purchased": "order_purchase_timestamp", "approved": "order_approved_at",
+    "delivered_to_carrier": "order_delivered_carrier_date", "delivered_to_customer": "order_delivered_customer_date",
+}
+
+
+def check_order_timeline(order_headers: DataFrame) -> DataFrame:
+    """Orders whose stages run backwards: one row per order and pair of stages of which the later one
+    has the earlier time. Missing and malformed times are not compared."""
+    pairs = []
+    for (earlier, first), (later, second) in combinations(ORDER_STAGES.items(), 2):
+        start, end = parse_lenient(first), parse_lenient(second)
+        pairs.append(F.when(end < start, F.struct(
+            F.lit(earlier).alias("earlier_stage"), F.lit(later).alias("later_stage"),
+            start.alias("earlier_stage_at"), end.alias("later_stage_at"))))
+    return order_headers.select("order_id", "order_status", F.explode(F.array_compact(F.array(*pairs))).alias("pair")).select(
+        "order_id", "order_status", "pair.*")

@@ -84,3 +84,15 @@ RUN_QUALITY_SUITE_SQL = f"""
 SELECT table_name, column_name, rule, failures::BIGINT AS failures, failures = 0 AS passed
 FROM ({_rule_rows()}) r
 """
+
+_STAGES = {
+    "purchased": "order_purchase_timestamp", "approved": "order_approved_at",
+    "delivered_to_carrier": "order_delivered_carrier_date", "delivered_to_customer": "order_delivered_customer_date",
+}
+
+CHECK_ORDER_TIMELINE_SQL = "WITH stages AS (" + " UNION ALL ".join(
+    f"SELECT order_id, order_status, {k} AS due, '{stage}' AS stage, try_strptime({column}, '%Y-%m-%d %H:%M:%S') AS at FROM order_headers"
+    for k, (stage, column) in enumerate(_STAGES.items())) + """)
+SELECT a.order_id, a.order_status, a.stage AS earlier_stage, b.stage AS later_stage, a.at AS earlier_stage_at, b.at AS later_stage_at
+FROM stages a JOIN stages b ON a.order_id = b.order_id AND a.due < b.due AND b.at < a.at
+"""

@@ -21,6 +21,9 @@ QUERIES = {
     "review_response_by_state": sql.REVIEW_RESPONSE_BY_STATE_SQL,
     "customer_address_history": sql.CUSTOMER_ADDRESS_HISTORY_SQL,
     "open_orders_daily": sql.OPEN_ORDERS_DAILY_SQL,
+    "seller_record_at_purchase": sql.SELLER_RECORD_AT_PURCHASE_SQL,
+    "delivery_promise_by_route": sql.DELIVERY_PROMISE_BY_ROUTE_SQL,
+    "retention_by_first_delivery": sql.RETENTION_BY_FIRST_DELIVERY_SQL,
 }
 
 

@@ -16,6 +16,7 @@ QUERIES = {
     "check_item_composite_key": qsql.CHECK_ITEM_COMPOSITE_KEY_SQL,
     "check_relationship_rows": qsql.CHECK_RELATIONSHIP_ROWS_SQL,
     "check_delivered_has_date": qsql.CHECK_DELIVERED_HAS_DATE_SQL,
+    "check_order_timeline": qsql.CHECK_ORDER_TIMELINE_SQL,
     "check_negative_payments": qsql.CHECK_NEGATIVE_PAYMENTS_SQL,
     "run_quality_suite": qsql.RUN_QUALITY_SUITE_SQL,
     "profile_nulls": psql.PROFILE_NULLS_SQL,
