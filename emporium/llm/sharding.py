@@ -90,7 +90,8 @@ def _propagated(linked: DataFrame, groups: DataFrame, room: list[int]) -> tuple[
     free places of each shard and is brought up to date.
     """
     label = F.pmod(F.xxhash64("_row"), F.lit(len(room))).cast("int")
-    labels = linked.join(groups, "_link").groupBy("_link", "rows", label.alias("shard")).agg(F.count("*").alias("votes"))
+    # Counted before the join, so that the rows of a large group are not moved to one task.
+    labels = linked.groupBy("_link", label.alias("shard")).agg(F.count("*").alias("votes")).join(groups, "_link")
     vote = F.struct("votes", F.xxhash64("_link", "shard").alias("tie"), "shard")
     # A group has one vote for each shard at most, however many rows it has.
     waiting = checkpointed(labels.groupBy("_link", "rows").agg(F.sort_array(F.collect_list(vote), asc=False).alias("votes")))
@@ -139,7 +140,9 @@ def _placed(linked: DataFrame, share: int, targets: list[int]) -> DataFrame:
     in_parts = numbered.join(split, "_link").where("_first <= _number AND _number < _end")
     found = linked.join(whole, "_link").select("_row", "shard").unionByName(in_parts.select("_row", "shard"))
     if settled:
-        found = found.unionByName(linked.join(reduce(DataFrame.unionByName, settled), "_link").select("_row", "shard"))
+        one_by_one = F.broadcast(spark.createDataFrame([(link,) for link in parts], "_link long"))
+        others = linked.join(one_by_one, "_link", "left_anti")
+        found = found.unionByName(others.join(reduce(DataFrame.unionByName, settled), "_link").select("_row", "shard"))
     return found
 
 
