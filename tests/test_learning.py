@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from emporium import jobs
@@ -57,6 +58,14 @@ def test_repeat_buyer_labels_follow_definition(spark, medium):
         assert r.label == (1 if later else 0)
 
 
+@pytest.mark.parametrize("model", [jobs.low_score_model, jobs.repeat_buyer_model])
+def test_classifiers_score_after_an_observed_query(spark, sf_small, model):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert all(0.0 <= r.probability <= 1.0 for r in model(spark, sf_small).collect())
+
+
 def test_kmeans_assigns_nearest_centre(spark, medium):
     rows = jobs.customer_segments_kmeans(spark, medium).collect()
     assert len({r.segment for r in rows}) > 1
