@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from emporium.llm.language_model import _BUCKETS, learn_weights, score_texts
+from emporium.llm.language_model import _BUCKETS, RANGE_CHUNKS, hash_ranges, learn_weights, score_texts
 
 
 def tokens(text):
@@ -73,3 +73,8 @@ def test_weights_come_from_every_training_document(spark):
         found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
         totals.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
     assert totals[0] == pytest.approx(totals[1])
+
+
+def test_a_hash_range_keeps_its_size_as_texts_grow():
+    assert [hash_ranges(chunks, cores=6) for chunks in (0, 1, 40)] == [12, 12, 12]
+    assert all(chunks / hash_ranges(chunks, cores) <= RANGE_CHUNKS for chunks in (200, 1_999, 10_000) for cores in (1, 6))
