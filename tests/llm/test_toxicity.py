@@ -54,3 +54,13 @@ def test_a_text_scores_the_same_beside_others():
     together = network.scores(*_word_codes(pa.array(texts)))
     alone = [network.scores(*_word_codes(pa.array([text], pa.string())))[0] for text in texts]
     assert np.allclose(together, alone, atol=1e-6)
+
+
+def test_texts_beyond_the_first_rows_train_too(spark):
+    """The words, labels and 60 languages are made up; the first rows can't have texts of all languages."""
+    texts = [(k, f"w{k % 60} a b" + " grolnik" * (k % 7 < 3), f"l{k % 60}", int(k % 7 < 3)) for k in range(900)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+    model = learn_toxicity(rows.drop("toxic"), rows.select("doc_id", "toxic"), rows=60)
+    assert model.words.shape[1] == len(model.by_language) == 60
+    found = score_toxicity(rows, model).join(rows.select("doc_id", "toxic"), "doc_id")
+    assert found.where("predicted = toxic").count() >= 0.97 * 900
