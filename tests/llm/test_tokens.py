@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from emporium.llm.encoding import TextEncoder
 from emporium.llm.packing import TierPacker, pack_documents
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.token_ids import encode_documents
@@ -47,6 +49,29 @@ def test_ids_and_texts_match_the_library(spark, folder):
         assert rows[k]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_are_encoded_once_and_as_in_whole_texts(folder, name):
+    words = ["the", "Straße", "ÉTÉ", "İl", "год", "λόγος", "don't", "x2", "日本", "<|endoftext|>", "a<|endoftext|>"]
+    marks = ["", ",", ".", ".***", "!!", ".....", "'", "|", ">", "…", "\n", " \n", "\n\n"]
+    found = [" ".join(w + m for w in words) for m in marks] + ["\n".join(w + m for w in words) for m in marks]
+    path = os.path.join(folder, name)
+    encoder = TextEncoder(path, cache_size=60)
+    calls = []
+    learn = encoder._learn
+    encoder._learn = lambda new: calls.extend(new) or learn(new)
+    for _ in range(2):
+        encoded = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(pa.array([*found, None]))]
+        assert encoded == library_ids(path, [*found, None])
+    part = pa.array(["Some TEXT before", *found]).slice(5, 9)
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(part)] == library_ids(path, part.to_pylist())
+    plain = pa.array([f"The DOG {k} ran" for k in range(40)]).slice(7, 20)
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(plain)] == library_ids(path, plain.to_pylist())
+    encoder.known, encoder.older = {}, {}
+    calls.clear()
+    encoder.encode(pa.array(["x some, some.*** some! some"] * 3))
+    assert calls.count("some") == 1 and not any(piece.startswith("some") and piece != "some" for piece in calls)
+
+
 def test_token_files_give_every_document_back(spark, folder, tmp_path):
     path, found = os.path.join(folder, BYTES), texts()
     order = random.Random(1).sample(range(len(found)), len(found))
