Mart refresh: build buyers' histories and scored sales once for all marts

Symptom: refresh_analytics_marts read the stored order fact again for each mart, and summed the same sales per person four times.
Evidence: On 10 times sf0.1 (0.10 GB) a run read 17,812,642 rows, wrote 820 MB of shuffle and took 1273 CPU seconds a GB; the cohort and lifetime value marts each built every person's history twice.
Fix: Each person's sales by month and the window's sales with their review scores are stored once and read by the marts that need them. Monthly growth and freight by region pass over the orders once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1923 -> 1389 s, shuffle 8.54 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.62 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 357 -> 302 MB; at 6 GB of input CPU 6593 -> 4316 s, shuffle 50.52 -> 32.06 GB, spill 0.00 -> 0.00 GB, read 27.54 -> 16.02 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1968 -> 1402 s, shuffle 8.81 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.63 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 354 -> 336 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.numeric import MONEY, percent
-from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, order_scores, sale_items, sales
+from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, sale_items, sales, scored_sales
 
 
 def _category_items(fct_orders: DataFrame, fct_order_items: DataFrame, dim_products: DataFrame,
@@ -19,10 +19,12 @@ def _category_items(fct_orders: DataFrame, fct_order_items: DataFrame, dim_produ
 
 
 def mart_category_perf(fct_orders: DataFrame, fct_order_items: DataFrame, dim_products: DataFrame,
-                       fct_reviews: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+                       fct_reviews: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW,
+                       scored: DataFrame | None = None) -> DataFrame:
     """Per English category: sales, items, GMV, share of all GMV and the mean order score, each
-    order counted once per category."""
-    scored = sales(fct_orders, window).join(order_scores(fct_reviews), "order_id", "left")
+    order counted once per category. ``scored`` are the window's ``scored_sales`` if they are stored already."""
+    if scored is None:
+        scored = scored_sales(fct_orders, fct_reviews, window)
     items = _category_items(scored, fct_order_items, dim_products, None, ("order_score",))
     per_order = items.groupBy("product_category_name_en", "order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum(F.col("price").cast(MONEY)).alias("_gmv"),

@@ -66,6 +66,11 @@ def order_scores(fct_reviews: DataFrame) -> DataFrame:
             .agg(F.avg("review_score").alias("order_score")))
 
 
+def scored_sales(fct_orders: DataFrame, fct_reviews: DataFrame, window: AnalysisWindow | None = DEFAULT_WINDOW) -> DataFrame:
+    """Sales with their ``order_score``, null without a review."""
+    return sales(fct_orders, window).join(order_scores(fct_reviews), "order_id", "left")
+
+
 def sale_items(sales_df: DataFrame, fct_order_items: DataFrame, order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Item rows of the given sales, repeats included, with chosen order columns attached."""
     orders = sales_df.select("order_id", *order_columns)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.numeric import MONEY, percent, ratio
+from emporium.functions.numeric import money_sum, percent, ratio
 from emporium.operators.joins import join_null_safe
 from emporium.operators.quantiles import exact_quantiles
-from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, order_scores, sales
+from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, sales, scored_sales
+from emporium.session import checkpointed
 
 LATENESS_BANDS = ("on_time", "late_0_3", "late_4_7", "late_8_plus", "unknown")
 LOW_SCORE = 2
@@ -21,11 +22,13 @@ def lateness_band() -> F.Column:
 
 
 def mart_delivery_satisfaction(spark: SparkSession, fct_orders: DataFrame, fct_reviews: DataFrame,
-                               window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+                               window: AnalysisWindow = DEFAULT_WINDOW, scored: DataFrame | None = None) -> DataFrame:
     """Per lateness band (all five, empty ones included): sales, mean delivery days, mean order
     score and the percent of scored orders scoring 2 or less. Scores are reduced to the order
-    grain before the join, so an order with two reviews counts once."""
-    scored = sales(fct_orders, window).join(order_scores(fct_reviews), "order_id", "left")
+    grain before the join, so an order with two reviews counts once. ``scored`` are the window's
+    ``scored_sales`` if they are stored already."""
+    if scored is None:
+        scored = scored_sales(fct_orders, fct_reviews, window)
     per_band = scored.groupBy(lateness_band().alias("band")).agg(
         F.count(F.lit(1)).alias("orders"), F.avg("days_to_deliver").alias("mean_days_to_deliver"),
         F.avg("order_score").alias("mean_score"),
@@ -41,15 +44,19 @@ def mart_delivery_satisfaction(spark: SparkSession, fct_orders: DataFrame, fct_r
 def mart_freight_by_region(fct_orders: DataFrame, stg_customers: DataFrame,
                            window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per state of the order's own customer record (unmatched ones form a null group): sales,
-    freight, GMV, freight over GMV, exact median delivery days and late percent."""
+    freight, GMV, freight over GMV, exact median delivery days and late percent.
+
+    Sales are summed per state and number of delivery days first. That small table is stored, as the
+    totals and the medians both come from it."""
     states = stg_customers.select("customer_id", "customer_state")
     s = sales(fct_orders, window).join(states, "customer_id", "left")
-    per_state = s.groupBy("customer_state").agg(
+    by_days = checkpointed(s.groupBy("customer_state", "days_to_deliver").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("freight_value").cast(MONEY)).alias("_freight"),
-        F.sum(F.col("order_value").cast(MONEY)).alias("_gmv"),
-        F.count_if(F.col("is_late")).alias("_late"), F.count("is_late").alias("_known"))
-    medians = exact_quantiles(s, ["customer_state"], "days_to_deliver", {"median_days_to_deliver": 0.5})
+        money_sum("freight_value").alias("_freight"), money_sum("order_value").alias("_gmv"),
+        F.count_if(F.col("is_late")).alias("_late"), F.count("is_late").alias("_known")))
+    totals = ("orders", "_freight", "_gmv", "_late", "_known")
+    per_state = by_days.groupBy("customer_state").agg(*[F.sum(c).alias(c) for c in totals])
+    medians = exact_quantiles(by_days, ["customer_state"], "days_to_deliver", {"median_days_to_deliver": 0.5}, weight="orders")
     out = join_null_safe(per_state, medians, ["customer_state"], "left")
     return out.select(
         "customer_state", F.col("orders").cast("long").alias("orders"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.calendar import month_index
@@ -14,16 +14,15 @@ def mart_growth(spark: SparkSession, fct_orders: DataFrame, window: AnalysisWind
     """Per month of the window (months without sales included): sales, exact GMV, average order
     value and the GMV change on the previous month in percent.
 
-    The previous month is found by joining the small monthly table to itself on the month index,
-    so no window runs over the whole table.
+    Orders are first summed to one row per month; only these few rows pass through the window that
+    finds the previous month.
     """
     monthly = (sales(fct_orders, window).groupBy(month_index("order_date").alias("month_index"))
                .agg(F.count(F.lit(1)).alias("sales"), money_sum("order_value").alias("_gmv")))
     months = month_spine(spark, window).join(monthly, "month_index", "left").select(
         "month_index", "year_month", F.coalesce(F.col("sales"), F.lit(0)).cast("long").alias("sales"),
         F.coalesce(F.col("_gmv"), F.lit(0).cast(MONEY)).alias("_gmv"))
-    previous = months.select((F.col("month_index") + 1).alias("month_index"), F.col("_gmv").alias("_prev"))
-    out = months.join(previous, "month_index", "left")
+    out = months.withColumn("_prev", F.lag("_gmv").over(Window.orderBy("month_index")))
     gmv = F.col("_gmv").cast("double")
     prev = F.col("_prev").cast("double")
     return out.select(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
-from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow
+from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, scored_sales
 from emporium.plans.warehouse.build import run_concurrently
 from emporium.plans.warehouse.models import Warehouse
+from emporium.session import checkpointed
 from emporium.sources.tables import TableStore
 
 REFRESH_REPORT_SCHEMA = StructType([StructField("mart", StringType(), False), StructField("rows", LongType(), False)])
@@ -22,23 +23,31 @@ MARTS = ("mart_growth", "mart_order_funnel", "mart_rfm", "mart_cohorts", "mart_l
 
 
 def build_marts(wh: Warehouse, window: AnalysisWindow = DEFAULT_WINDOW, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The marts as lazy DataFrames over the given warehouse models."""
+    """The marts as lazy DataFrames over the given warehouse models.
+
+    What several marts begin with is stored once and read by each: every person's sales by month, and
+    the window's sales with their review scores.
+    """
     spark = wh.spark
-    perf = sellers.mart_seller_perf(wh.order_metrics, wh.fct_order_items, wh.fct_reviews, window)
+    history = checkpointed(retention.person_history(wh.fct_orders, window))
+    buyers = retention.buyers_in(history)
+    scored = checkpointed(scored_sales(wh.order_metrics, wh.fct_reviews, window).select(
+        "order_id", "order_status", "days_to_deliver", "days_late", "is_late", "order_score"))
+    perf = sellers.mart_seller_perf(wh.order_metrics, wh.fct_order_items, wh.fct_reviews, window, scored)
     return {
         "mart_growth": growth.mart_growth(spark, wh.order_metrics, window),
         "mart_order_funnel": growth.mart_order_funnel(wh.order_metrics, window),
-        "mart_rfm": retention.mart_rfm(wh.fct_orders, window, as_of),
-        "mart_cohorts": retention.mart_cohorts(wh.fct_orders, window),
-        "mart_ltv": retention.mart_ltv(wh.fct_orders, window),
-        "mart_repeat_rate": retention.mart_repeat_rate(wh.fct_orders, window),
-        "mart_delivery_satisfaction": delivery.mart_delivery_satisfaction(spark, wh.order_metrics, wh.fct_reviews, window),
+        "mart_rfm": retention.mart_rfm(wh.fct_orders, window, as_of, buyers),
+        "mart_cohorts": retention.mart_cohorts(wh.fct_orders, window, history),
+        "mart_ltv": retention.mart_ltv(wh.fct_orders, window, history),
+        "mart_repeat_rate": retention.mart_repeat_rate(wh.fct_orders, window, buyers),
+        "mart_delivery_satisfaction": delivery.mart_delivery_satisfaction(spark, wh.order_metrics, wh.fct_reviews, window, scored),
         "mart_freight_by_region": delivery.mart_freight_by_region(wh.order_metrics, wh.stg_customers, window),
         "mart_seller_perf": perf,
         "mart_seller_pareto": sellers.mart_seller_pareto(perf),
         "mart_seller_risk": sellers.mart_seller_risk(perf),
         "mart_category_perf": categories.mart_category_perf(wh.order_metrics, wh.fct_order_items, wh.dim_products,
-                                                            wh.fct_reviews, window),
+                                                            wh.fct_reviews, window, scored),
         "dim_sellers_enriched": sellers.dim_sellers_enriched(wh.dim_sellers, perf),
     }
 

@@ -10,21 +10,23 @@ from emporium.functions.calendar import year_month
 from emporium.functions.numeric import MONEY, percent, ratio
 from emporium.operators.joins import join_null_safe
 from emporium.operators.ranking import rank_descending
-from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, order_scores, sale_items, sales
+from emporium.plans.marts.common import DEFAULT_WINDOW, AnalysisWindow, sale_items, sales, scored_sales
 
 PERF_COLUMNS = ("sales", "items", "gmv", "mean_score", "mean_days_to_deliver", "late_pct")
 
 
 def mart_seller_perf(fct_orders: DataFrame, fct_order_items: DataFrame, fct_reviews: DataFrame,
-                     window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Per seller with items in window sales: sales, items, GMV, and order-level means.
+                     window: AnalysisWindow = DEFAULT_WINDOW, scored: DataFrame | None = None) -> DataFrame:
+    """Per seller with items in window sales: sales, items, GMV, and order-level means. ``scored`` are
+    the window's ``scored_sales`` if they are stored already.
 
     Items are first reduced to one row per seller and order (items and GMV), so each order's
     score, delivery days and lateness count once per seller. A seller holding a large share of
     all items is reduced map-side before any shuffle by seller.
     """
-    s = sales(fct_orders, window).join(order_scores(fct_reviews), "order_id", "left")
-    items = sale_items(s, fct_order_items, ("order_score", "days_to_deliver", "is_late"))
+    if scored is None:
+        scored = scored_sales(fct_orders, fct_reviews, window)
+    items = sale_items(scored, fct_order_items, ("order_score", "days_to_deliver", "is_late"))
     per_order = items.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum(F.col("price").cast(MONEY)).alias("_gmv"),
         F.first("order_score").alias("order_score"), F.first("days_to_deliver").alias("days_to_deliver"),

@@ -8,12 +8,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from emporium.plans.marts import categories, delivery, growth, retention, sellers
+from emporium.plans.marts.refresh import build_marts
 from emporium.plans.quality.suite import run_quality_suite
 from emporium.plans.warehouse.dimensions import dim_dates
 from emporium.plans.warehouse.models import Warehouse
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import RAW_SCHEMAS
+from tests.conftest import rows_of_spark
 
 T = dt.datetime
 
@@ -159,3 +163,40 @@ def test_suite_counts_each_kind_of_failure(spark):
     rules = {"t": {"not_null": ("k",), "unique": ("k",), "accepted": {"s": (1, 2, 3, 4, 5)}}}
     rows = {(r.column_name, r.rule): r.failures for r in run_quality_suite({"t": keys}, rules).collect()}
     assert rows == {("k", "not_null"): 2, ("k", "unique"): 1, ("s", "accepted_values"): 1}
+
+
+def test_marts_share_what_they_have_in_common(spark, wh):
+    odd, orders = Warehouse(wh.raw), wh.fct_orders
+    nobody = orders.withColumn("customer_unique_id", F.lit(None).cast("string"))
+    undated = orders.withColumns({c: F.lit(None).cast(t) for c, t in (("purchased_at", "timestamp_ntz"), ("order_date", "date"))})
+    odd.fct_orders = odd.order_metrics = orders.unionByName(orders).unionByName(nobody).unionByName(undated)
+    built = build_marts(odd)
+    alone = {
+        "mart_rfm": retention.mart_rfm(odd.fct_orders),
+        "mart_cohorts": retention.mart_cohorts(odd.fct_orders),
+        "mart_ltv": retention.mart_ltv(odd.fct_orders),
+        "mart_repeat_rate": retention.mart_repeat_rate(odd.fct_orders),
+        "mart_delivery_satisfaction": delivery.mart_delivery_satisfaction(spark, odd.fct_orders, odd.fct_reviews),
+        "mart_seller_perf": sellers.mart_seller_perf(odd.fct_orders, odd.fct_order_items, odd.fct_reviews),
+        "mart_category_perf": categories.mart_category_perf(odd.fct_orders, odd.fct_order_items, odd.dim_products, odd.fct_reviews),
+    }
+    for name, df in alone.items():
+        assert rows_of_spark(built[name]) == rows_of_spark(df), name
+    # The first five read only what was stored for them, not the warehouse tables again.
+    for name in list(alone)[:5]:
+        assert "parquet" not in str(built[name]._jdf.queryExecution().optimizedPlan()), name
+
+
+def test_growth_reads_orders_once(spark, wh):
+    months = growth.mart_growth(spark, wh.order_metrics)
+    assert months._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3  # the months, orders and items
+    found = {r.year_month: (r.sales, r.gmv, r.gmv_change_pct) for r in months.collect()}
+    assert found["2017-01"] == (1, 40.0, None) and found["2017-02"] == (1, 32.0, -20.0) and found["2017-05"] == (0, 0.0, None)
+
+
+def test_freight_keeps_orders_without_state_or_delivery(wh):
+    customers = wh.stg_customers.where("customer_id <> 'c1'").withColumn("customer_state", F.expr("if(customer_id = 'c4', 'BB', customer_state)"))
+    found = {r.customer_state: r for r in delivery.mart_freight_by_region(wh.order_metrics, customers).collect()}
+    assert (found[None].orders, found[None].freight, found[None].median_days_to_deliver, found[None].late_pct) == (1, 3.0, 9.0, 100.0)
+    assert (found["BB"].orders, found["BB"].gmv, found["BB"].median_days_to_deliver) == (2, 72.0, 1.5)
+    assert (found["GG"].orders, found["GG"].median_days_to_deliver, found["GG"].late_pct) == (1, None, None)
