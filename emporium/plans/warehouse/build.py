Warehouse build: build ZIP medians once and count rows while they are written

Symptom: load_and_build_warehouse built the medians per ZIP prefix twice and read every table it had just stored once more, only to count its rows.
Fix: The medians are stored once for their count and for the sellers. Stored tables are counted by the tasks that write them, and staging models that a stored model takes over row for row share its count. The test for line breaks in CSV cells passes over lines without quotes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1474 -> 1030 s, shuffle 5.42 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 8.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5833 -> 3743 s, shuffle 31.53 -> 20.50 GB, spill 0.00 -> 0.00 GB, read 53.28 -> 49.32 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1542 -> 1013 s, shuffle 5.71 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 8.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,7 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from emporium.plans.warehouse import dimensions
 from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
+from emporium.session import checkpointed
 from emporium.sources.tables import TableStore
 
 BUILD_REPORT_SCHEMA = StructType([
@@ -25,6 +27,11 @@ BUILD_REPORT_SCHEMA = StructType([
 ])
 
 
+# Staging models that a stored model takes over row for row, so one count serves both.
+TAKEN_OVER_BY = {"stg_order_items": "fct_order_items", "stg_payments": "fct_payments", "stg_reviews": "fct_reviews",
+                 "stg_sellers": "dim_sellers", "stg_products": "dim_products"}
+
+
 def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> dict[str, int]:
     """Run independent Spark actions from a few driver threads, so that small jobs share the
     cluster instead of queueing; each task returns a row count."""
@@ -36,13 +43,20 @@ def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> d
 def build_warehouse(wh: Warehouse, store: TableStore, workers: int = 4) -> DataFrame:
     """Build all sixteen models in dependency order: staging views first, then the stored
     dimensions and facts, which read only the views and so are written side by side.
-    Returns ``model, layer, materialized, rows``."""
+    Returns ``model, layer, materialized, rows``.
+
+    The medians per ZIP prefix take the most work of all models. They are built once, for their
+    count and for the sellers."""
     for name in STAGING_MODELS:
         wh.model(name).createOrReplaceTempView(name)
-    tasks: dict[str, Callable[[], int]] = {name: wh.model(name).count for name in STAGING_MODELS}
+    models = {name: wh.model(name) for name in STAGING_MODELS + DIMENSION_MODELS + FACT_MODELS}
+    models["stg_geolocation"] = checkpointed(wh.stg_geolocation)
+    models["dim_sellers"] = dimensions.dim_sellers(wh.stg_sellers, models["stg_geolocation"])
+    tasks: dict[str, Callable[[], int]] = {name: models[name].count for name in STAGING_MODELS if name not in TAKEN_OVER_BY}
     for name in DIMENSION_MODELS + FACT_MODELS:
-        tasks[name] = partial(store.replace, name, wh.model(name))
+        tasks[name] = partial(store.replace, name, models[name])
     rows = run_concurrently(tasks, workers)
+    rows |= {name: rows[stored] for name, stored in TAKEN_OVER_BY.items()}
     layers = [(n, "staging", "view") for n in STAGING_MODELS] + [(n, "dimension", "table") for n in DIMENSION_MODELS] \
         + [(n, "fact", "table") for n in FACT_MODELS]
     return wh.spark.createDataFrame([(n, layer, kind, rows[n]) for n, layer, kind in layers], BUILD_REPORT_SCHEMA)

@@ -49,7 +49,8 @@ def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
     quotes; a doubled quote inside a cell adds two. Without such a cell every line holds an even number.
     """
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    # Most lines hold no quote at all, which is quicker to see than to count.
+    return not spark.read.text(path).where(F.contains("value", F.lit('"')) & (quotes % 2 == 1)).isEmpty()
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -63,14 +63,16 @@ class TableStore:
         return read_or_empty(self.spark, self.commit_log, COMMIT_SCHEMA)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the new version of table ``name``; returns its row count."""
+        """Write ``df`` as the new version of table ``name``; returns its row count, which the writing
+        tasks keep, so that nothing is read back."""
         version = next_version(self._log().where(F.col("table_name") == name))
         path = f"{self.root}/{name}/version={version}"
-        writer = df.write.mode("errorifexists")
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = seen.get["rows"]
         self._commit(name, version, path, rows)
         return rows
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from emporium.plans.marts import categories, delivery, growth, retention, sellers
 from emporium.plans.marts.refresh import build_marts
 from emporium.plans.quality.suite import run_quality_suite
+from emporium.plans.warehouse.build import build_warehouse
 from emporium.plans.warehouse.dimensions import dim_dates
-from emporium.plans.warehouse.models import Warehouse
+from emporium.plans.warehouse.models import DIMENSION_MODELS, FACT_MODELS, STAGING_MODELS, Warehouse
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import RAW_SCHEMAS
+from emporium.sources.tables import TableStore
 from tests.conftest import rows_of_spark
 
 T = dt.datetime
@@ -200,3 +202,13 @@ def test_freight_keeps_orders_without_state_or_delivery(wh):
     assert (found[None].orders, found[None].freight, found[None].median_days_to_deliver, found[None].late_pct) == (1, 3.0, 9.0, 100.0)
     assert (found["BB"].orders, found["BB"].gmv, found["BB"].median_days_to_deliver) == (2, 72.0, 1.5)
     assert (found["GG"].orders, found["GG"].median_days_to_deliver, found["GG"].late_pct) == (1, None, None)
+
+
+def test_build_counts_every_model(spark, wh, tmp_path):
+    odd = Warehouse(wh.raw)
+    odd.stg_order_items, odd.stg_customers = wh.stg_order_items.unionByName(wh.stg_order_items), wh.stg_customers.unionByName(wh.stg_customers)
+    store = TableStore(spark, str(tmp_path))
+    report = {r.model: r.rows for r in build_warehouse(odd, store).collect()}
+    assert report == {name: odd.model(name).count() for name in STAGING_MODELS + DIMENSION_MODELS + FACT_MODELS}
+    assert rows_of_spark(store.read("dim_sellers")) == rows_of_spark(odd.dim_sellers)
+    assert rows_of_spark(spark.table("stg_geolocation")) == rows_of_spark(odd.stg_geolocation)

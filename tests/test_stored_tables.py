@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from conftest import rows_of_spark
+from pyspark.sql import functions as F
 
 from emporium import jobs
 from emporium.sources.keyed import KeyedTable
@@ -28,6 +29,19 @@ def test_newest_write_wins_over_a_later_clock(spark, tmp_path):
     assert store.read("t").count() == 5
 
 
+def test_rows_are_counted_without_reading_them_back(spark, tmp_path, monkeypatch):
+    store, reader, paths = TableStore(spark, str(tmp_path)), type(spark.read), []
+    read = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *p, **options: paths.extend(p) or read(self, *p, **options))
+    numbers = spark.range(7).withColumn("part", F.col("id") % 2)
+    nothing = spark.createDataFrame([], "id long")
+    assert store.replace("t", numbers.unionByName(numbers), ["part"]) == 14
+    assert store.replace("t", numbers.repartition(5).where("id = 3")) == 1
+    assert store.replace("t", nothing) == 0 and store.replace("t", numbers.where("id < 0").join(nothing, "id")) == 0
+    assert set(paths) == {store.commit_log}
+    assert store.read("t").count() == 0
+
+
 def test_upsert_stops_when_stored_rows_cannot_be_read(spark, tmp_path):
     schema = spark.createDataFrame([], "k long, v string").schema
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"], schema, buckets=2)
