@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans.quality.checks import union_all
@@ -68,24 +68,30 @@ def _repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 def _outside_values(df: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """How many distinct non-null values are not accepted."""
-    outside = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted)).select(column).distinct()
+    outside = df.where(_is_outside(column, accepted)).select(column).distinct()
     return outside.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _write_counting_nulls(spark: SparkSession, df: DataFrame, not_null: Sequence[str], kept: Sequence[str],
-                          path: str) -> list[int]:
-    """Build a table once: write its columns ``kept`` and count nulls in others on the way. The counts are
-    part of the writing tasks, and Spark adds each part's up once, however often a task was started."""
+def _is_outside(column: str, accepted: Sequence) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(*accepted)
+
+
+def _write_counting(spark: SparkSession, df: DataFrame, not_null: Sequence[str], accepted: Mapping[str, Sequence],
+                    kept: Sequence[str], path: str) -> list[int]:
+    """Build a table once: write its columns ``kept`` and count on the way the nulls of the columns
+    ``not_null``, then the rows with a value that is not ``accepted``. The counts are part of the writing
+    tasks, and Spark adds each part's up once, however often a task was started."""
     seen = Observation()
     columns = list(dict.fromkeys([*not_null, *kept]))
-    counts = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(not_null)]
+    wrong = [F.col(c).isNull() for c in not_null] + [_is_outside(c, values) for c, values in accepted.items()]
+    counts = [F.count_if(rows).alias(f"n{i}") for i, rows in enumerate(wrong)]
     counted = df.select(columns).observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
     if kept:
         counted.select(*kept).write.parquet(path)
     else:
         counted.write.format("noop").mode("overwrite").save()
     found = seen.get
-    return [found[f"n{i}"] for i in range(len(not_null))]
+    return [found[f"n{i}"] for i in range(len(wrong))]
 
 
 def run_quality_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, dict] = RULES,
@@ -93,7 +99,8 @@ def run_quality_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, dict]
     """One row per rule: ``table_name, column_name, rule, failures, passed``.
 
     Every table is built once, whatever the number of its rules: nulls are counted while the few columns
-    that the other rules need are written to a working folder, and those rules read that copy.
+    that the other rules need are written to a working folder, and those rules read that copy. Where every
+    value is accepted, as is usual, this shows while writing, and nothing is read again.
     """
     chosen = {name: spec for name, spec in rules.items() if only is None or name in only}
     spark = next(iter(tables.values())).sparkSession
@@ -101,20 +108,28 @@ def run_quality_suite(tables: Mapping[str, DataFrame], rules: Mapping[str, dict]
     kept = {name: list(dict.fromkeys([*spec.get("unique", ()), *spec.get("accepted", {})])) for name, spec in chosen.items()}
 
     def check(name: str) -> list[int]:
-        return _write_counting_nulls(spark, tables[name], chosen[name].get("not_null", ()), kept[name], f"{folder}/{name}")
+        spec = chosen[name]
+        return _write_counting(spark, tables[name], spec.get("not_null", ()), spec.get("accepted", {}), kept[name], f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        nulls = dict(zip(chosen, pool.map(check, chosen)))
-    counted = [(name, column, "not_null", count) for name, spec in chosen.items()
-               for column, count in zip(spec.get("not_null", ()), nulls[name])]
+        wrong = dict(zip(chosen, pool.map(check, chosen)))
+    counted, unaccepted = [], set()
+    for name, spec in chosen.items():
+        not_null = spec.get("not_null", ())
+        counted += [(name, column, "not_null", rows) for column, rows in zip(not_null, wrong[name])]
+        for column, rows in zip(spec.get("accepted", {}), wrong[name][len(not_null):]):
+            if rows:
+                unaccepted.add((name, column))
+            else:
+                counted.append((name, column, "accepted_values", 0))
     parts = [spark.createDataFrame(counted, "table_name string, column_name string, rule string, failures long")]
     for name, spec in chosen.items():
-        if not kept[name]:
+        if not spec.get("unique") and not any(table == name for table, _ in unaccepted):
             continue
         copy = spark.read.schema(tables[name].select(*kept[name]).schema).parquet(f"{folder}/{name}")
         found = [(column, "unique", _repeated_values(copy, column)) for column in spec.get("unique", ())]
         found += [(column, "accepted_values", _outside_values(copy, column, values))
-                  for column, values in spec.get("accepted", {}).items()]
+                  for column, values in spec.get("accepted", {}).items() if (name, column) in unaccepted]
         parts += [failures.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
                                   F.lit(rule).alias("rule"), "failures") for column, rule, failures in found]
     return union_all(parts).withColumn("passed", F.col("failures") == 0)

@@ -212,3 +212,14 @@ def test_build_counts_every_model(spark, wh, tmp_path):
     assert report == {name: odd.model(name).count() for name in STAGING_MODELS + DIMENSION_MODELS + FACT_MODELS}
     assert rows_of_spark(store.read("dim_sellers")) == rows_of_spark(odd.dim_sellers)
     assert rows_of_spark(spark.table("stg_geolocation")) == rows_of_spark(odd.stg_geolocation)
+
+
+def test_suite_reads_values_again_only_if_some_are_not_accepted(spark):
+    # Made-up scores: all of the first table's are accepted; the second has 7 and 9 besides.
+    good, bad = (spark.createDataFrame([(s,) for s in scores], "s long") for scores in ((1, 5, None), (1, 7, 9, 9, None)))
+    rules = {name: {"accepted": {"s": (1, 2, 3, 4, 5)}} for name in ("good", "bad")}
+    report = run_quality_suite({"good": good, "bad": bad}, rules)
+    assert {(r.table_name, r.rule, r.failures, r.passed) for r in report.collect()} == {
+        ("good", "accepted_values", 0, True), ("bad", "accepted_values", 2, False)}
+    assert len(report.inputFiles()) > 0
+    assert all(file.rpartition("/")[0].endswith("/bad") for file in report.inputFiles())
